@@ -1,0 +1,8 @@
+"""Incremental processing.
+
+The claims jobs are batch jobs by design: late or corrected claims are handled
+by rebuilding the affected published tables in full (`claimscope.plans.build`),
+which keeps peer statistics, rolling windows and rule counts consistent with
+each other. No streaming source or stateful operator is needed, so this package
+holds no code.
+"""
