@@ -9,15 +9,20 @@ from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
 
+from claimscope.operators import correlation as co
 from claimscope.operators import curate as cur
 from claimscope.operators import duplicates as dup
 from claimscope.operators import fact as fct
 from claimscope.operators import feature_tables as ft
 from claimscope.operators import features as fe
 from claimscope.operators import peers as pr
+from claimscope.operators import profiling as pf
+from claimscope.operators import quality as qa
 from claimscope.operators import rollups as ru
 from claimscope.operators import rules as rl
+from claimscope.plans import build
 from claimscope.plans.model import ClaimsModel
+from claimscope.sources.feeds import BENEFICIARIES, LABELS, load_feeds
 
 
 def _m(spark: SparkSession, root: str, gates: bool = True) -> ClaimsModel:
@@ -195,3 +200,219 @@ def primary_key_check(spark: SparkSession, root: str) -> DataFrame:
     for p in parts[1:]:
         out = out.unionByName(p)
     return out
+
+
+def foreign_key_check(spark: SparkSession, root: str) -> DataFrame:
+    m = _m(spark, root, gates=False)
+    return qa.foreign_key_check(m.typed_ip, m.typed_op, m.typed_benes, m.typed_labels)
+
+
+# raw-feed audit -----------------------------------------------------------------
+def _raw_feeds(spark: SparkSession, root: str) -> dict[str, DataFrame]:
+    return load_feeds(spark, root)
+
+
+def row_counts(spark: SparkSession, root: str) -> DataFrame:
+    return qa.row_counts(_raw_feeds(spark, root))
+
+
+def duplicate_keys(spark: SparkSession, root: str) -> DataFrame:
+    f = _raw_feeds(spark, root)
+    return qa.duplicate_keys(f[BENEFICIARIES], f[LABELS])
+
+
+def orphan_keys(spark: SparkSession, root: str) -> DataFrame:
+    return qa.orphan_keys(_raw_feeds(spark, root))
+
+
+def placeholder_ids(spark: SparkSession, root: str) -> DataFrame:
+    return qa.placeholder_ids(_raw_feeds(spark, root))
+
+
+def placeholder_codes(spark: SparkSession, root: str) -> DataFrame:
+    return qa.placeholder_codes(_raw_feeds(spark, root))
+
+
+def bad_date_formats(spark: SparkSession, root: str) -> DataFrame:
+    return qa.bad_date_formats(_raw_feeds(spark, root))
+
+
+def staging_report(spark: SparkSession, root: str) -> DataFrame:
+    return qa.staging_report(_raw_feeds(spark, root))
+
+
+# curated and fact checks -----------------------------------------------------------
+def fact_reconciliation(spark: SparkSession, root: str) -> DataFrame:
+    m = _m(spark, root)
+    return qa.fact_reconciliation(m.fact, m.ip, m.op, m.claim_with_dims)
+
+
+def key_cardinalities(spark: SparkSession, root: str) -> DataFrame:
+    m = _m(spark, root)
+    return qa.key_cardinalities(m.ip, m.op, m.fact, m.benes)
+
+
+def null_rates(spark: SparkSession, root: str) -> DataFrame:
+    return qa.null_rates(_m(spark, root).fact)
+
+
+def feature_reconciliation(spark: SparkSession, root: str) -> DataFrame:
+    m = _m(spark, root)
+    return qa.feature_reconciliation(m.features_provider, m.features_claim, m.fact)
+
+
+def missing_profile(spark: SparkSession, root: str, table: str = "features_provider") -> DataFrame:
+    m = _m(spark, root)
+    return qa.missing_profile(m.features_provider if table == "features_provider" else m.features_claim)
+
+
+def zero_profile(spark: SparkSession, root: str) -> DataFrame:
+    m = _m(spark, root)
+    return qa.zero_profile(m.features_claim, m.features_provider)
+
+
+def negative_profile(spark: SparkSession, root: str) -> DataFrame:
+    m = _m(spark, root)
+    return qa.negative_profile(m.features_claim, m.features_provider)
+
+
+def amount_range_check(spark: SparkSession, root: str) -> DataFrame:
+    m = _m(spark, root)
+    return qa.amount_range_check(m.fact, m.s.ip_amount_limit, m.s.op_amount_limit)
+
+
+# distributions and risk screens -------------------------------------------------
+def amount_percentiles(spark: SparkSession, root: str) -> DataFrame:
+    return pf.amount_percentiles(_m(spark, root).fact)
+
+
+def iqr_outliers(spark: SparkSession, root: str) -> DataFrame:
+    return pf.iqr_outliers(_m(spark, root).fact)
+
+
+def mad_outliers(spark: SparkSession, root: str) -> DataFrame:
+    return pf.mad_outliers(_m(spark, root).fact)
+
+
+def los_distribution(spark: SparkSession, root: str) -> DataFrame:
+    return pf.los_distribution(fe.claim_features(_m(spark, root).scored))
+
+
+def los_sanity(spark: SparkSession, root: str) -> DataFrame:
+    m = _m(spark, root)
+    return pf.los_sanity(fe.claim_features(m.scored), m.fact)
+
+
+def _profile_long(m: ClaimsModel) -> DataFrame:
+    return pf.profile_long(m.features_claim, m.features_provider)
+
+
+def quantile_table(spark: SparkSession, root: str) -> DataFrame:
+    return pf.quantile_table(_profile_long(_m(spark, root)))
+
+
+def fd_bin_counts(spark: SparkSession, root: str) -> DataFrame:
+    return pf.fd_bin_counts(pf.metric_stats(_profile_long(_m(spark, root))))
+
+
+def histogram(spark: SparkSession, root: str, fixed_bins: int | None = None) -> DataFrame:
+    long = _profile_long(_m(spark, root))
+    return pf.histogram(long, pf.metric_stats(long), fixed_bins)
+
+
+def density_curve(spark: SparkSession, root: str, points: int = 200) -> DataFrame:
+    return pf.density_curve(_m(spark, root).fact, points=points)
+
+
+def box_stats(spark: SparkSession, root: str) -> DataFrame:
+    return pf.box_stats(_m(spark, root).fact)
+
+
+def claim_summary(spark: SparkSession, root: str) -> DataFrame:
+    return pf.claim_summary(_m(spark, root).features_claim)
+
+
+def portfolio_totals(spark: SparkSession, root: str) -> DataFrame:
+    m = _m(spark, root)
+    return pf.portfolio_totals(m.features_claim, m.features_provider)
+
+
+def melt_metrics(spark: SparkSession, root: str) -> DataFrame:
+    return pf.melt_metrics(_m(spark, root).features_provider)
+
+
+def coding_intensity(spark: SparkSession, root: str) -> DataFrame:
+    return pf.coding_intensity(_m(spark, root).features_claim)
+
+
+def avg_reimb_per_claim(spark: SparkSession, root: str) -> DataFrame:
+    return _m(spark, root).providers_with_ratio
+
+
+def scatter_bins(spark: SparkSession, root: str) -> DataFrame:
+    return pf.scatter_bins(_m(spark, root).providers_with_ratio)
+
+
+def z_tail_counts(spark: SparkSession, root: str) -> DataFrame:
+    return pf.z_tail_counts(_m(spark, root).features_provider)
+
+
+def high_value_low_volume(spark: SparkSession, root: str) -> DataFrame:
+    return pf.high_value_low_volume(_m(spark, root).providers_with_ratio)
+
+
+def z_risk_matrix(spark: SparkSession, root: str) -> DataFrame:
+    return pf.z_risk_matrix(_m(spark, root).features_provider)
+
+
+def risk_indicators(spark: SparkSession, root: str) -> DataFrame:
+    return pf.risk_indicators(_m(spark, root).providers_with_ratio)
+
+
+# correlation ----------------------------------------------------------------------
+def _matrix(m: ClaimsModel, method) -> DataFrame:
+    claims = method(m.features_claim, pf.CLAIM_METRICS, "features_claim")
+    providers = method(m.providers_with_ratio, co.PROVIDER_CORR_METRICS, "avg_reimb_per_claim")
+    return claims.unionByName(providers)
+
+
+def pearson_matrix(spark: SparkSession, root: str) -> DataFrame:
+    return _matrix(_m(spark, root), co.pearson_matrix)
+
+
+def spearman_matrix(spark: SparkSession, root: str) -> DataFrame:
+    return _matrix(_m(spark, root), co.spearman_matrix)
+
+
+def high_corr_pairs(spark: SparkSession, root: str) -> DataFrame:
+    orders = {"features_claim": pf.CLAIM_METRICS, "avg_reimb_per_claim": co.PROVIDER_CORR_METRICS}
+    return co.high_corr_pairs(pearson_matrix(spark, root), orders)
+
+
+def redundant_pairs(spark: SparkSession, root: str) -> DataFrame:
+    m = _m(spark, root)
+    matrix = co.pearson_matrix(m.providers_with_ratio, co.PROVIDER_CORR_METRICS, "avg_reimb_per_claim")
+    return co.redundant_pairs(matrix, co.PROVIDER_CORR_METRICS)
+
+
+def vif(spark: SparkSession, root: str, intercept: bool = False) -> DataFrame:
+    return co.vif(_m(spark, root).features_provider, co.VIF_METRICS, intercept)
+
+
+def corr_test(
+    spark: SparkSession, root: str, x: str = "claims_30d", y: str = "reimb_30d", method: str = "pearson"
+) -> DataFrame:
+    return co.corr_test(_m(spark, root).providers_with_ratio, x, y, method)
+
+
+# the batch build ---------------------------------------------------------------
+def feature_store_build(spark: SparkSession, root: str) -> DataFrame:
+    return build.feature_store_build(spark, root)
+
+
+def stage_feeds(spark: SparkSession, root: str) -> DataFrame:
+    return build.stage_only(spark, root)
+
+
+def table_inventory(spark: SparkSession, root: str) -> DataFrame:
+    return build.published_inventory(spark, root)

@@ -5,7 +5,8 @@ on first use and reused by later properties, so one job builds the fact, the
 peer tables and the scored claims once. Curated tables pass their key gates
 before anything reads them. Frames that several jobs read are persisted
 (memory, spilling to disk); a lost executor recomputes its part from lineage.
-Published tables are written by `claimscope.plans.build`, which cuts lineage.
+Published tables are written by `claimscope.plans.build`, which pins each
+written layer (`pin`) so later layers read it from storage.
 """
 
 from __future__ import annotations
@@ -37,6 +38,15 @@ class ClaimsModel:
         self.s = settings
         self.gates = gates
 
+    def pin(self, name: str, df: DataFrame) -> DataFrame:
+        """Use `df` as the frame `name` from now on, e.g. a table just written and read back.
+
+        Later properties build on the pinned frame, so a build that writes each
+        layer and pins its copy reads every layer from storage, not from lineage.
+        """
+        self.__dict__[name] = df
+        return df
+
     # raw feeds -------------------------------------------------------------
     def raw(self, feed: str) -> DataFrame:
         return read_feed(self.spark, self.root, feed)

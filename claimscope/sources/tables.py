@@ -22,7 +22,10 @@ def materialize(
     partition_by: Sequence[str] = (),
     sort_by: Sequence[str] = (),
 ) -> str:
-    """Replace table `name` under `root` in full; a rerun gives the same table.
+    """Write table `name` under `root` in full, failing if it already exists.
+
+    Builds write into a fresh run folder (see `claimscope.plans.build`), so a
+    table is never appended to and nothing earlier is deleted.
 
     With `partition_by`, rows are range-partitioned on the partition and sort
     columns first, so each task writes few, large, sorted files instead of one
@@ -34,7 +37,7 @@ def materialize(
         out = out.repartitionByRange(*[F.col(c) for c in [*partition_by, *sort_by]])
     if sort_by:
         out = out.sortWithinPartitions(*partition_by, *sort_by)
-    writer = out.write.mode("overwrite")
+    writer = out.write.mode("errorifexists")
     if partition_by:
         writer = writer.partitionBy(*partition_by)
     writer.parquet(path)
@@ -104,8 +107,10 @@ def table_inventory(spark: SparkSession, root: str, names: Iterable[str]) -> Dat
 def stage_feeds(spark: SparkSession, feeds_root: str, out_root: str) -> DataFrame:
     """Write the four raw feeds as all-text staging tables with lineage; one report row per feed.
 
+    Tables land in `out_root` as `<feed>.parquet`, the layout the raw feeds
+    have, so every job can read the staged copy in place of the raw one.
     `load_file_name` keeps its value and is filled from the file actually read
-    where NULL. Each table is replaced, never appended to.
+    where NULL. `out_root` must be a new folder: staging never appends.
     """
     rows = []
     for feed in FEEDS:
@@ -119,8 +124,8 @@ def stage_feeds(spark: SparkSession, feeds_root: str, out_root: str) -> DataFram
                 for f in fields
             ]
         )
-        materialize(staged, out_root, f"stg_{feed}")
-        written = read_table(spark, out_root, f"stg_{feed}")
+        materialize(staged, out_root, f"{feed}.parquet")
+        written = read_table(spark, out_root, f"{feed}.parquet")
         filled = raw.agg(F.count_if(F.col("load_file_name").isNull()).alias("file_names_filled"))
         counted = written.agg(F.count(F.lit(1)).alias("rows"))
         rows.append(
