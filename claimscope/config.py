@@ -38,7 +38,5 @@ class Settings:
     # Plausibility limits of amount_range_check.
     ip_amount_limit: Decimal = Decimal("125000")
     op_amount_limit: Decimal = Decimal("102500")
-    # Largest table the jobs broadcast after counting it.
-    broadcast_max_rows: int = 200_000
     # Mean z of inpatient peers treats |z| below this as zero.
     zero_z: float = 1e-12

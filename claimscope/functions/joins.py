@@ -2,23 +2,10 @@
 
 from __future__ import annotations
 
-from pyspark import StorageLevel
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 
-def broadcast_if_small(small: DataFrame, max_rows: int) -> DataFrame:
-    """Broadcast `small` only after counting it; above `max_rows` it joins by shuffle.
-
-    The frame is persisted first, so the count and the join share one computation.
-    Used for per-peer-group tables whose size follows the number of codes, not claims.
-    """
-    small = small.persist(StorageLevel.MEMORY_AND_DISK)
-    if small.count() <= max_rows:
-        return F.broadcast(small)
-    return small
-
-
 def join_null_safe(left: DataFrame, right: DataFrame, keys: list[str], how: str = "inner") -> DataFrame:
     """Equi-join where NULL matches NULL on every key; the result has one copy of each key.
 

@@ -7,7 +7,6 @@ from pyspark.sql import functions as F
 from pyspark.sql.types import IntegerType
 
 from claimscope.config import Settings
-from claimscope.functions.joins import broadcast_if_small
 from claimscope.operators.features import CLAIM_FEATURE_COLUMNS, claim_feature_exprs
 from claimscope.operators.peers import PEER_NORM_COLUMNS
 from claimscope.operators.rules import PROVIDER_FLAG_COLUMNS, claim_flag_exprs
@@ -28,7 +27,7 @@ CLAIM_TABLE_COLUMNS = [
 
 def _labels(labels: DataFrame, s: Settings) -> DataFrame:
     lab = labels.select(F.col("provider").alias("_l_provider"), F.col("potential_fraud").cast(IntegerType()).alias("label_provider_fraud_1_0"))
-    return broadcast_if_small(lab, s.broadcast_max_rows)
+    return lab
 
 
 def features_claim(scored: DataFrame, labels: DataFrame, s: Settings = Settings()) -> DataFrame:

@@ -6,7 +6,10 @@ amount per peer key), peer statistics of the capped amount and of any uncapped
 measures, and provider-within-peer statistics with z-scores.
 
 Peer tables have one row per peer key, so their size follows the number of
-codes, not claims; they are broadcast after a count check. Provider statistics
+codes, not claims. They join without a broadcast hint: adaptive execution
+measures them after their shuffle and turns the join into a broadcast when they
+are below `spark.sql.adaptive.autoBroadcastJoinThreshold`, keeping the shuffle
+join (with skew splitting) otherwise. Provider statistics
 aggregate with map-side combining, so a provider holding a large share of the
 claims costs no more than its share of the scan.
 """
@@ -20,7 +23,6 @@ from pyspark.sql import functions as F
 from pyspark.sql.types import LongType
 
 from claimscope.config import Settings
-from claimscope.functions.joins import broadcast_if_small
 from claimscope.functions.stats import quantiles
 from claimscope.operators.features import dx_prefix, los_days
 
@@ -65,7 +67,7 @@ def peer_caps(eligible: DataFrame, claim_type: str, key_name: str, q: float) ->
 
 def _capped(eligible: DataFrame, claim_type: str, key_name: str, caps: DataFrame, s: Settings) -> DataFrame:
     rows = eligible.where(F.col("claim_type") == claim_type).withColumnRenamed("peer_key", key_name)
-    caps_b = broadcast_if_small(caps, s.broadcast_max_rows)
+    caps_b = caps
     return rows.join(caps_b, key_name, "inner").withColumn("capped", F.least(F.col("amount"), F.col("p99")))
 
 
@@ -98,7 +100,7 @@ def provider_peer_stats(
     peer_cols = [F.col(key_name), F.col("mean_reimb").alias("p_mean_reimb"), F.col("sd_reimb").alias("p_sd_reimb")]
     if with_los:
         peer_cols += [F.col("mean_los").alias("p_mean_los"), F.col("sd_los").alias("p_sd_los")]
-    pb = broadcast_if_small(peers.select(*peer_cols), s.broadcast_max_rows)
+    pb = peers.select(*peer_cols)
     out = per.join(pb, key_name, "left").withColumn("z_reimb", _z("mean_reimb", "p_mean_reimb", "p_sd_reimb"))
     cols = ["provider", key_name, "n_claims", "mean_reimb"]
     if with_los:

@@ -50,13 +50,19 @@ def duplicate_keys(benes: DataFrame, labels: DataFrame) -> DataFrame:
 
 
 def orphan_keys(feeds: dict[str, DataFrame]) -> DataFrame:
-    """Claim rows whose raw key is absent from the raw dimension; a NULL key is an orphan."""
+    """Claim rows whose raw key is absent from the raw dimension; a NULL key is an orphan.
+
+    A NULL key never matches in the anti-join, so it is counted as an orphan.
+    """
     benes = feeds[BENEFICIARIES].select("beneid").distinct()
     provs = feeds[LABELS].select("provider").distinct()
 
     def orphans(claims: DataFrame, dim: DataFrame, key: str, name: str) -> DataFrame:
-        return claims.select(key).join(dim, key, "left_anti").agg(
-            F.lit(name).alias("check"), F.count(F.lit(1)).cast(LongType()).alias("n")
+        # Count rows per key first (map-side combine), so the anti-join moves one
+        # row per key value and a key holding many claims is not a hot partition.
+        per_key = claims.groupBy(key).agg(F.count(F.lit(1)).alias("c"))
+        return per_key.join(dim, key, "left_anti").agg(
+            F.lit(name).alias("check"), F.coalesce(F.sum("c"), F.lit(0)).cast(LongType()).alias("n")
         )
 
     return _stack([
@@ -275,3 +281,73 @@ def amount_range_check(fact: DataFrame, ip_limit, op_limit) -> DataFrame:
     )
     med = quantile_columns(rows, "reimb_amt", {"median_amt": 0.5}, by=["claim_type"])
     return basic.join(med, "claim_type", "left").select("claim_type", "min_amt", "max_amt", "mean_amt", "median_amt", "n_above")
+
+
+# DuckDB SQL stating the raw-feed checks over views named after the feeds.
+_TOKEN_LIST = ", ".join(f"'{t}'" for t in TOKENS)
+
+
+def _sql_is_token(c: str) -> str:
+    return f"upper(trim({c})) IN ({_TOKEN_LIST})"
+
+
+ROW_COUNTS_SQL = " UNION ALL ".join(
+    f"SELECT '{f}' AS tbl, CAST(COUNT(*) AS BIGINT) AS n FROM {f}" for f in FEEDS
+)
+
+DUPLICATE_KEYS_SQL = (
+    "SELECT 'dup_beneid_in_beneficiary' AS \"check\", CAST(COUNT(*) AS BIGINT) AS n "
+    "FROM (SELECT beneid FROM beneficiaries GROUP BY beneid HAVING COUNT(*) > 1) "
+    "UNION ALL "
+    "SELECT 'dup_provider_in_train', CAST(COUNT(*) AS BIGINT) "
+    "FROM (SELECT provider FROM provider_fraud_labels GROUP BY provider HAVING COUNT(*) > 1)"
+)
+
+ORPHAN_KEYS_SQL = " UNION ALL ".join(
+    f"SELECT '{name}' AS \"check\", CAST(COUNT(*) AS BIGINT) AS n FROM {claims} c "
+    f"WHERE c.{key} IS NULL OR NOT EXISTS (SELECT 1 FROM {dim} d WHERE d.{key} = c.{key})"
+    for name, claims, dim, key in (
+        ("orphan_bene_in_inpatient", INPATIENT, BENEFICIARIES, "beneid"),
+        ("orphan_bene_in_outpatient", OUTPATIENT, BENEFICIARIES, "beneid"),
+        ("orphan_provider_in_inpatient", INPATIENT, LABELS, "provider"),
+        ("orphan_provider_in_outpatient", OUTPATIENT, LABELS, "provider"),
+    )
+)
+
+PLACEHOLDER_IDS_SQL = " UNION ALL ".join(
+    f"SELECT '{name}' AS \"check\", CAST(COUNT(*) FILTER (WHERE {_sql_is_token(c)}) AS BIGINT) AS n FROM {feed}"
+    for name, feed, c in (
+        ("placeholder_beneid_beneficiary", BENEFICIARIES, "beneid"),
+        ("placeholder_provider_ip", INPATIENT, "provider"),
+        ("placeholder_provider_op", OUTPATIENT, "provider"),
+        ("placeholder_claimid_ip", INPATIENT, "claimid"),
+        ("placeholder_claimid_op", OUTPATIENT, "claimid"),
+    )
+)
+
+
+def _sql_tokens_held(slots: Sequence[str]) -> str:
+    held = ", ".join(f"upper(trim({c}))" for c in slots)
+    return " + ".join(f"(CASE WHEN '{t}' IN ({held}) THEN 1 ELSE 0 END)" for t in TOKENS)
+
+
+PLACEHOLDER_CODES_SQL = " UNION ALL ".join(
+    f"SELECT '{name}' AS \"check\", CAST(COALESCE(SUM({_sql_tokens_held(slots)}), 0) AS BIGINT) AS n FROM {feed}"
+    for name, feed, slots in (
+        ("placeholder_dx_ip", INPATIENT, DX_SLOTS),
+        ("placeholder_px_ip", INPATIENT, PX_SLOTS),
+        ("placeholder_dx_op", OUTPATIENT, DX_SLOTS),
+        ("placeholder_px_op", OUTPATIENT, PX_SLOTS),
+    )
+)
+
+BAD_DATE_FORMATS_SQL = " UNION ALL ".join(
+    f"SELECT 'bad_{c}_{tag}' AS \"check\", CAST(COUNT(*) FILTER (WHERE {c} IS NOT NULL AND NOT ({_sql_is_token(c)}) "
+    f"AND NOT regexp_full_match({c}, '[0-9]{{4}}-[0-9]{{2}}-[0-9]{{2}}')) AS BIGINT) AS n FROM {feed}"
+    for c, tag, feed in (
+        ("claimstartdt", "ip", INPATIENT), ("claimenddt", "ip", INPATIENT),
+        ("admissiondt", "ip", INPATIENT), ("dischargedt", "ip", INPATIENT),
+        ("claimstartdt", "op", OUTPATIENT), ("claimenddt", "op", OUTPATIENT),
+        ("dob", "bene", BENEFICIARIES), ("dod", "bene", BENEFICIARIES),
+    )
+)

@@ -1,8 +1,9 @@
 """Claim rules: peer z-scores, upcoding, overcharge fences, and their per-claim and per-provider roll-up.
 
 All claim-level outputs are columns of one frame (`score_claims`) built from the
-fact with one shuffle join for the duplicate signals and broadcast joins to the
-per-peer-key tables, instead of one table per rule joined back on claim id.
+fact with one shuffle join for the duplicate signals and joins to the small
+per-peer-key tables (made broadcasts at run time by adaptive execution, after
+measuring them), instead of one table per rule joined back on claim id.
 """
 
 from __future__ import annotations
@@ -12,7 +13,6 @@ from pyspark.sql import functions as F
 from pyspark.sql.types import IntegerType, LongType
 
 from claimscope.config import Settings
-from claimscope.functions.joins import broadcast_if_small
 from claimscope.functions.stats import quantile_columns
 from claimscope.operators.duplicates import attach_duplicate_signals, duplicate_signals
 from claimscope.operators.features import dx_prefix, with_claim_features
@@ -46,31 +46,22 @@ def _capped_z(value: Column, mean: str, sd: str, cap: float | None, guard: Colum
 def score_claims(fact: DataFrame, peers: PeerTables, fences: DataFrame, s: Settings = Settings()) -> DataFrame:
     """Every fact row with claim features, duplicate signals, claim z-scores and the rule flags."""
     x = attach_duplicate_signals(with_claim_features(fact, s), duplicate_signals(fact, s.near_days, s.near_tolerance))
-    ipb = broadcast_if_small(
-        peers.ip_peers.select(
-            F.col("drg").alias("_ip_key"), F.col("mean_reimb").alias("_ip_mean"), F.col("sd_reimb").alias("_ip_sd"),
-            F.col("mean_los").alias("_ip_mean_los"), F.col("sd_los").alias("_ip_sd_los"),
-        ),
-        s.broadcast_max_rows,
+    ip_peers = peers.ip_peers.select(
+        F.col("drg").alias("_ip_key"), F.col("mean_reimb").alias("_ip_mean"), F.col("sd_reimb").alias("_ip_sd"),
+        F.col("mean_los").alias("_ip_mean_los"), F.col("sd_los").alias("_ip_sd_los"),
     )
-    opb = broadcast_if_small(
-        peers.op_peers.select(
-            F.col("dx_prefix").alias("_op_key"), F.col("mean_reimb").alias("_op_mean"), F.col("sd_reimb").alias("_op_sd")
-        ),
-        s.broadcast_max_rows,
+    op_peers = peers.op_peers.select(
+        F.col("dx_prefix").alias("_op_key"), F.col("mean_reimb").alias("_op_mean"), F.col("sd_reimb").alias("_op_sd")
     )
-    fb = broadcast_if_small(
-        fences.select(
-            F.col("claim_type").alias("_f_type"), F.col("peer_key").alias("_f_key"), F.col("q1").alias("_q1"), F.col("q3").alias("_q3")
-        ),
-        s.broadcast_max_rows,
+    bounds = fences.select(
+        F.col("claim_type").alias("_f_type"), F.col("peer_key").alias("_f_key"), F.col("q1").alias("_q1"), F.col("q3").alias("_q3")
     )
     is_ip = F.col("claim_type") == "IP"
     is_op = F.col("claim_type") == "OP"
-    x = x.join(ipb, is_ip & (F.col("drg") == F.col("_ip_key")), "left")
-    x = x.join(opb, is_op & (F.col("primary_dx_prefix") == F.col("_op_key")), "left")
+    x = x.join(ip_peers, is_ip & (F.col("drg") == F.col("_ip_key")), "left")
+    x = x.join(op_peers, is_op & (F.col("primary_dx_prefix") == F.col("_op_key")), "left")
     x = x.withColumn("_pk", peer_key())
-    x = x.join(fb, (F.col("claim_type") == F.col("_f_type")) & (F.col("_pk") == F.col("_f_key")), "left")
+    x = x.join(bounds, (F.col("claim_type") == F.col("_f_type")) & (F.col("_pk") == F.col("_f_key")), "left")
 
     amt = F.col("reimb_amt").cast("double")
     has_amt = amt.isNotNull()

@@ -25,7 +25,9 @@ from claimscope.plans.model import ClaimsModel
 from claimscope.sources.feeds import BENEFICIARIES, LABELS, load_feeds
 
 
-def _m(spark: SparkSession, root: str, gates: bool = True) -> ClaimsModel:
+def _m(spark: SparkSession, root: str, gates: bool = False) -> ClaimsModel:
+    """The model of one feed folder. Key gates belong to the build (`feature_store_build`),
+    which stops the load; single queries read the curated frames as they are."""
     return ClaimsModel(spark, root, gates=gates)
 
 
@@ -189,7 +191,7 @@ def holdout_features(spark: SparkSession, root: str) -> DataFrame:
 
 
 def primary_key_check(spark: SparkSession, root: str) -> DataFrame:
-    m = _m(spark, root, gates=False)
+    m = _m(spark, root)
     parts = [
         cur.key_violations(m.typed_labels, "provider", "provider_labels"),
         cur.key_violations(m.typed_benes, "beneid", "beneficiary"),
@@ -203,7 +205,7 @@ def primary_key_check(spark: SparkSession, root: str) -> DataFrame:
 
 
 def foreign_key_check(spark: SparkSession, root: str) -> DataFrame:
-    m = _m(spark, root, gates=False)
+    m = _m(spark, root)
     return qa.foreign_key_check(m.typed_ip, m.typed_op, m.typed_benes, m.typed_labels)
 
 
