@@ -41,6 +41,7 @@ PUBLISHED = (
     "curated_inpatient",
     "curated_outpatient",
     "claim_fact",
+    "provider_monthly",
     "ip_drg_caps",
     "ip_drg_peers",
     "provider_drg_stats",
@@ -122,6 +123,8 @@ def build_feature_store(
     cur.require_unique_key(fact, "claimid", "claim_fact")
     _write(m, run, "claim_fact", fact, "fact", partition_by=("claim_type",), sort_by=("provider", "claim_start"))
 
+    _write(m, run, "provider_monthly", m.monthly, "monthly", partition_by=("month_start",), sort_by=("provider",))
+
     peers = m.peers
     for attr, name in (("ip_caps", "ip_drg_caps"), ("ip_peers", "ip_drg_peers"), ("ip_stats", "provider_drg_stats"),
                        ("op_caps", "op_prefix_caps"), ("op_peers", "op_prefix_peers"),
