@@ -78,7 +78,8 @@ def _fail(name: str, value: Column) -> Column:
 def strict_date(col: str, on_error: str = "raise") -> Column:
     """Claim dates: NULL if blank, else year-month-day with 1-2 digit parts; others stop the job."""
     t = F.trim(F.col(col))
-    parsed = F.try_to_date(t, "yyyy-M-d")
+    # Once the shape is checked, a plain cast reads 1-2 digit parts and rejects impossible dates.
+    parsed = t.try_cast("date")
     ok = t.rlike(LOOSE_DATE_SHAPE) & parsed.isNotNull()
     bad = F.lit(None).cast("date") if on_error == "null" else _fail(col, F.col(col))
     return F.when(t.isNull() | (t == ""), F.lit(None).cast("date")).when(ok, parsed).otherwise(bad)
@@ -87,7 +88,7 @@ def strict_date(col: str, on_error: str = "raise") -> Column:
 def guarded_date(col: str, on_error: str = "raise") -> Column:
     """Birth/death dates: NULL unless shaped YYYY-MM-DD; an impossible well-shaped date stops the job."""
     t = F.trim(F.col(col))
-    parsed = F.try_to_date(t, "yyyy-MM-dd")
+    parsed = t.try_cast("date")
     bad = F.lit(None).cast("date") if on_error == "null" else _fail(col, F.col(col))
     shaped = t.rlike(ISO_DATE_SHAPE)
     return F.when(shaped & parsed.isNotNull(), parsed).when(shaped, bad)

@@ -12,6 +12,7 @@ from pyspark.sql import functions as F
 from pyspark.sql.types import IntegerType, LongType, StringType
 
 from claimscope.config import Settings
+from claimscope.operators import claims_sql
 from claimscope.functions import cleaning as C
 from claimscope.sources.feeds import CHRONIC_FIELDS, DX_SLOTS, PX_SLOTS
 
@@ -124,3 +125,8 @@ def require_unique_key(df: DataFrame, key: str, table: str) -> DataFrame:
         sample = ", ".join(f"{r['key_value']!r} x{r['n']}" for r in bad)
         raise LoadStopped(f"{table}: key {key} is NULL or repeated ({sample})")
     return df
+
+# Reference SQL (DuckDB, over the raw feed views) for the curated tables; tests compare the jobs with it.
+CURATED_PROVIDER_LABELS_SQL = claims_sql.CURATED + "\nSELECT * FROM labels"
+CURATED_INPATIENT_SQL = claims_sql.CURATED + "\nSELECT * FROM ip_cur"
+CURATED_OUTPATIENT_SQL = claims_sql.CURATED + "\nSELECT * FROM op_cur"

@@ -23,6 +23,7 @@ from decimal import Decimal
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 from pyspark.sql.types import DecimalType, IntegerType, LongType
+from claimscope.operators import claims_sql
 
 from claimscope.functions.joins import join_null_safe
 
@@ -113,3 +114,7 @@ def exact_duplicates(flagged: DataFrame) -> DataFrame:
 
 def near_duplicates(flagged: DataFrame) -> DataFrame:
     return flagged.where(F.col("dup_near_count") >= 1).select("claimid", "dup_near_count")
+
+# Reference SQL (DuckDB, over the raw feed views): duplicates found pair by pair.
+EXACT_DUPLICATES_SQL = claims_sql.RULES + "\nSELECT * FROM exact_dups"
+NEAR_DUPLICATES_SQL = claims_sql.RULES + "\nSELECT * FROM near_dups"

@@ -5,6 +5,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql.types import DateType, LongType, StringType
+from claimscope.operators import claims_sql
 
 from claimscope.operators.curate import DX, PX, LoadStopped
 
@@ -83,3 +84,6 @@ def entity_claim_count(fact: DataFrame, dimension: str, entity_id: str | None) -
 def smallest_id(dim: DataFrame, key: str) -> str | None:
     """Smallest non-NULL key of a dimension in string order (a single scalar)."""
     return dim.agg(F.min(key)).first()[0]
+
+# Reference SQL (DuckDB, over the raw feed views) for the claim fact.
+CLAIM_FACT_SQL = claims_sql.CURATED + "\nSELECT * FROM fact"

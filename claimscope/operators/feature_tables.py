@@ -7,6 +7,7 @@ from pyspark.sql import functions as F
 from pyspark.sql.types import IntegerType
 
 from claimscope.config import Settings
+from claimscope.operators import claims_sql
 from claimscope.operators.features import CLAIM_FEATURE_COLUMNS, claim_feature_exprs
 from claimscope.operators.peers import PEER_NORM_COLUMNS
 from claimscope.operators.rules import PROVIDER_FLAG_COLUMNS, claim_flag_exprs
@@ -66,3 +67,7 @@ def holdout_features(roster: DataFrame, providers: DataFrame) -> DataFrame:
     feats = providers.drop("label_provider_fraud_1_0")
     x = ids.join(feats, "provider", "left").withColumn("label_provider_fraud_1_0", F.lit(None).cast(IntegerType()))
     return x.select(*PROVIDER_FEATURE_COLUMNS)
+
+# Reference SQL (DuckDB, over the raw feed views) for the two feature tables.
+FEATURES_CLAIM_SQL = claims_sql.RULES + "\nSELECT * FROM features_claim"
+FEATURES_PROVIDER_SQL = claims_sql.PROVIDERS + "\nSELECT * FROM features_provider"

@@ -11,6 +11,7 @@ from pyspark.sql import functions as F
 from pyspark.sql.types import IntegerType, LongType
 
 from claimscope.config import Settings
+from claimscope.operators import claims_sql
 from claimscope.functions.cleaning import non_null_count
 from claimscope.operators.curate import DX, PX
 
@@ -62,3 +63,6 @@ def claim_feature_exprs() -> list[Column]:
 
 def claim_features(scored: DataFrame) -> DataFrame:
     return scored.select(*claim_feature_exprs())
+
+# Reference SQL (DuckDB, over the raw feed views) for the claim features.
+CLAIM_FEATURES_SQL = claims_sql.RULES + f"\nSELECT {', '.join(CLAIM_FEATURE_COLUMNS)} FROM features_claim"

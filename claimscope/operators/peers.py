@@ -23,6 +23,7 @@ from pyspark.sql import functions as F
 from pyspark.sql.types import LongType
 
 from claimscope.config import Settings
+from claimscope.operators import claims_sql
 from claimscope.functions.stats import quantiles
 from claimscope.operators.features import dx_prefix, los_days
 
@@ -179,3 +180,12 @@ def top_outliers(stats: DataFrame, key_name: str, k: int = 20) -> DataFrame:
     return stats.orderBy(
         F.col("z_reimb").desc_nulls_last(), F.col("provider").asc_nulls_last(), F.col(key_name).asc_nulls_last()
     ).limit(k)
+
+# Reference SQL (DuckDB, over the raw feed views) for the peer tables.
+IP_DRG_CAPS_SQL = claims_sql.PEERS + "\nSELECT * FROM ip_caps"
+IP_DRG_PEERS_SQL = claims_sql.PEERS + "\nSELECT * FROM ip_peers"
+PROVIDER_DRG_STATS_SQL = claims_sql.PEERS + "\nSELECT * FROM ip_stats"
+OP_PREFIX_CAPS_SQL = claims_sql.PEERS + "\nSELECT * FROM op_caps"
+OP_PREFIX_PEERS_SQL = claims_sql.PEERS + "\nSELECT * FROM op_peers"
+PROVIDER_OP_PREFIX_STATS_SQL = claims_sql.PEERS + "\nSELECT * FROM op_stats"
+PROVIDER_PEER_NORM_SQL = claims_sql.PEERS + "\nSELECT * FROM peer_norm"

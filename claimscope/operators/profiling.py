@@ -17,6 +17,7 @@ from pyspark.sql import functions as F
 from pyspark.sql.types import DoubleType, IntegerType, LongType
 
 from claimscope.functions.cleaning import MONEY_SUM
+from claimscope.operators import claims_sql
 from claimscope.functions.stats import quantile_columns, quantiles
 
 CLAIM_METRICS = ["reimb_amt", "deductible_paid", "los_days", "dx_count", "px_count"]
@@ -370,3 +371,55 @@ def risk_indicators(providers: DataFrame) -> DataFrame:
         "indicator", threshold.cast(DoubleType()).alias("threshold"), F.col("n").cast(LongType()),
         F.try_divide(F.lit(100.0) * F.col("n"), F.col("_all")).alias("pct"),
     )
+
+# Reference SQL (DuckDB, over the raw feed views) for the distribution summaries.
+AMOUNT_PERCENTILES_SQL = claims_sql.CURATED + """
+SELECT claim_type, min(reimb_amt)::DOUBLE AS min_amt, quantile_cont(reimb_amt::DOUBLE, 0.25) AS p25,
+  quantile_cont(reimb_amt::DOUBLE, 0.5) AS p50, quantile_cont(reimb_amt::DOUBLE, 0.75) AS p75,
+  quantile_cont(reimb_amt::DOUBLE, 0.95) AS p95, quantile_cont(reimb_amt::DOUBLE, 0.99) AS p99, max(reimb_amt)::DOUBLE AS max_amt
+FROM fact WHERE reimb_amt IS NOT NULL GROUP BY 1"""
+BOX_STATS_SQL = claims_sql.CURATED + """,
+q AS (SELECT claim_type, quantile_cont(reimb_amt::DOUBLE, 0.25) AS q1, quantile_cont(reimb_amt::DOUBLE, 0.5) AS median,
+        quantile_cont(reimb_amt::DOUBLE, 0.75) AS q3 FROM fact WHERE reimb_amt IS NOT NULL GROUP BY 1)
+SELECT q.claim_type, q1, median, q3,
+  min(reimb_amt::DOUBLE) FILTER (WHERE reimb_amt >= q1 - 1.5 * (q3 - q1)) AS whisker_lo,
+  max(reimb_amt::DOUBLE) FILTER (WHERE reimb_amt <= q3 + 1.5 * (q3 - q1)) AS whisker_hi,
+  count(*) FILTER (WHERE reimb_amt < q1 - 1.5 * (q3 - q1) OR reimb_amt > q3 + 1.5 * (q3 - q1)) AS n_outliers
+FROM q JOIN fact f ON f.claim_type = q.claim_type AND f.reimb_amt IS NOT NULL
+GROUP BY q.claim_type, q1, median, q3"""
+IQR_OUTLIERS_SQL = claims_sql.CURATED + """,
+q AS (SELECT claim_type, quantile_cont(reimb_amt::DOUBLE, 0.25) AS q1, quantile_cont(reimb_amt::DOUBLE, 0.75) AS q3
+      FROM fact WHERE reimb_amt IS NOT NULL GROUP BY 1)
+SELECT q.claim_type, q1, q3, count(*) FILTER (WHERE reimb_amt < q1 - 1.5 * (q3 - q1)) AS n_low,
+  count(*) FILTER (WHERE reimb_amt > q3 + 1.5 * (q3 - q1)) AS n_high
+FROM q JOIN fact f ON f.claim_type = q.claim_type AND f.reimb_amt IS NOT NULL GROUP BY q.claim_type, q1, q3"""
+MAD_OUTLIERS_SQL = claims_sql.CURATED + """,
+m AS (SELECT claim_type, quantile_cont(reimb_amt::DOUBLE, 0.5) AS median FROM fact WHERE reimb_amt IS NOT NULL GROUP BY 1),
+d AS (SELECT f.claim_type, m.median, abs(reimb_amt::DOUBLE - m.median) AS dev FROM fact f JOIN m USING (claim_type)
+      WHERE reimb_amt IS NOT NULL),
+mm AS (SELECT claim_type, any_value(median) AS median, quantile_cont(dev, 0.5) AS mad FROM d GROUP BY 1)
+SELECT mm.claim_type, mm.median, mm.mad,
+  count(*) FILTER (WHERE mm.mad > 0 AND d.dev / (1.4826 * mm.mad) > 3.5) AS n_outliers
+FROM mm JOIN d USING (claim_type) GROUP BY 1, 2, 3"""
+LOS_DISTRIBUTION_SQL = claims_sql.CURATED + """
+SELECT min(los_days) AS min_los, quantile_cont(los_days, 0.25) AS p25, quantile_cont(los_days, 0.5) AS p50,
+  quantile_cont(los_days, 0.75) AS p75, max(los_days) AS max_los
+FROM feat WHERE claim_type = 'IP' AND los_days IS NOT NULL"""
+LOS_SANITY_SQL = claims_sql.CURATED + """
+SELECT count(*) FILTER (WHERE los_days < 0) AS los_negative, count(*) FILTER (WHERE los_days = 0) AS los_zero,
+  count(*) FILTER (WHERE los_days < 2) AS los_short, count(*) FILTER (WHERE los_days > 30) AS los_long,
+  (SELECT count(*) FROM fact WHERE claim_type = 'IP' AND discharge_dt < admit_dt) AS discharge_before_admit
+FROM feat WHERE claim_type = 'IP' AND los_days IS NOT NULL"""
+CLAIM_SUMMARY_SQL = claims_sql.RULES + """
+SELECT claim_type, count(*) AS rows, count(reimb_amt) AS amt_count, round_even(avg(reimb_amt::DOUBLE), 2) AS amt_mean,
+  round_even(quantile_cont(reimb_amt::DOUBLE, 0.5), 2) AS amt_median, round_even(stddev_samp(reimb_amt::DOUBLE), 2) AS amt_sd,
+  round_even(min(reimb_amt::DOUBLE), 2) AS amt_min, round_even(max(reimb_amt::DOUBLE), 2) AS amt_max,
+  round_even(avg(los_days), 2) AS los_mean, round_even(quantile_cont(los_days, 0.5), 2) AS los_median,
+  round_even(avg(dx_count), 2) AS dx_mean, round_even(quantile_cont(dx_count, 0.5), 2) AS dx_median,
+  round_even(avg(px_count), 2) AS px_mean, round_even(quantile_cont(px_count, 0.5), 2) AS px_median
+FROM features_claim GROUP BY 1"""
+CODING_INTENSITY_SQL = claims_sql.RULES + """
+SELECT claim_type, dx_count + px_count AS total_codes, count(*) AS n, avg(reimb_amt::DOUBLE) AS mean_amt
+FROM features_claim GROUP BY 1, 2
+UNION ALL
+SELECT 'ALL', dx_count + px_count, count(*), avg(reimb_amt::DOUBLE) FROM features_claim GROUP BY 2"""

@@ -18,6 +18,7 @@ from pyspark.sql import functions as F
 from pyspark.sql.types import LongType
 
 from claimscope.config import Settings
+from claimscope.operators import claims_sql
 from claimscope.functions.cleaning import MONEY_SUM
 from claimscope.functions.joins import join_null_safe
 from claimscope.operators.curate import DX, PX
@@ -89,21 +90,26 @@ def _distinct_metrics(s: Settings) -> list[tuple[str, str, int]]:
 
 
 def rolling_distinct_events(items: DataFrame, s: Settings = Settings()) -> DataFrame:
-    """(provider, day, metric columns...): +1/-1 coverage events of distinct items per metric."""
+    """(provider, day, metric columns...): summed +1/-1 coverage events of distinct items per metric.
+
+    One pass: each (provider, kind, item, day) row learns the item's next day from
+    one window, explodes into the events of the metrics of its kind, and a single
+    aggregate per (provider, day) sums them into one column per metric.
+    """
     metrics = _distinct_metrics(s)
     nxt = F.lead("day").over(Window.partitionBy("provider", "kind", "item").orderBy("day"))
-    spans = items.where(F.col("provider").isNotNull()).withColumn("next_day", nxt)
-    rows = []
+    spans = items.where(F.col("provider").isNotNull()).select("provider", "kind", "day", nxt.alias("next_day"))
+    events = []
     for kind, name, n in metrics:
-        k = spans.where(F.col("kind") == kind)
-        end = F.least(F.date_add("day", n), F.coalesce(F.col("next_day"), F.date_add("day", n)))
-        rows.append(k.select("provider", "day", F.lit(name).alias("metric"), F.lit(1).alias("delta")))
-        rows.append(k.select("provider", end.alias("day"), F.lit(name).alias("metric"), F.lit(-1).alias("delta")))
-    ev = rows[0]
-    for r in rows[1:]:
-        ev = ev.unionByName(r)
+        horizon = F.date_add("day", n)
+        end = F.when(F.col("next_day").isNotNull() & (F.col("next_day") < horizon), F.col("next_day")).otherwise(horizon)
+        for day, delta in ((F.col("day"), 1), (end, -1)):
+            events.append(F.struct(F.lit(kind).alias("kind"), F.lit(name).alias("metric"), day.alias("day"), F.lit(delta).alias("delta")))
+    exploded = spans.select("provider", "kind", F.explode(F.array(*events)).alias("e")).where(F.col("e.kind") == F.col("kind"))
     names = [m[1] for m in metrics]
-    return ev.groupBy("provider", "day").pivot("metric", names).agg(F.sum("delta")).fillna(0, subset=names)
+    return exploded.groupBy("provider", F.col("e.day").alias("day")).agg(
+        *[F.sum(F.when(F.col("e.metric") == name, F.col("e.delta")).otherwise(F.lit(0))).alias(name) for name in names]
+    )
 
 
 def provider_rollups(daily: DataFrame, items: DataFrame, s: Settings = Settings()) -> DataFrame:
@@ -148,9 +154,15 @@ def provider_rollups(daily: DataFrame, items: DataFrame, s: Settings = Settings(
 
 
 def provider_rollups_latest(rollups: DataFrame) -> DataFrame:
-    """Each provider's rollup row for its own last active day."""
-    last = Window.partitionBy("provider").orderBy(F.col("day").desc())
-    return rollups.withColumn("_rn", F.row_number().over(last)).where(F.col("_rn") == 1).drop("_rn")
+    """Each provider's rollup row for its own last active day.
+
+    A hash aggregate keeping the row of the greatest day (`max_by`), combined
+    map-side, so no sort of a provider's days is needed.
+    """
+    others = [c for c in rollups.columns if c not in ("provider", "day")]
+    row = F.max_by(F.struct(*[F.col(c) for c in others]), F.col("day")).alias("_row")
+    latest = rollups.groupBy("provider").agg(F.max("day").alias("day"), row)
+    return latest.select("provider", "day", *[F.col(f"_row.{c}").alias(c) for c in others])
 
 
 def provider_mom_growth(monthly: DataFrame) -> DataFrame:
@@ -170,3 +182,18 @@ def provider_mom_growth(monthly: DataFrame) -> DataFrame:
 
 def monthly_preview(monthly: DataFrame, k: int = 5) -> DataFrame:
     return monthly.orderBy(F.col("provider").asc_nulls_last(), F.col("month_start").asc()).limit(k)
+
+# Reference SQL (DuckDB, over the raw feed views) for the monthly and daily rollups.
+PROVIDER_MONTHLY_SQL = claims_sql.CURATED + """
+SELECT provider, date_trunc('month', claim_start)::DATE AS month_start, count(*) AS claims, sum(reimb_amt) AS reimb_sum,
+  sum(deductible_paid) AS deductible_sum, count(DISTINCT beneid) AS unique_benes,
+  count(*) FILTER (WHERE claim_type = 'IP') AS ip_claims, count(*) FILTER (WHERE claim_type = 'OP') AS op_claims
+FROM fact WHERE claim_start IS NOT NULL GROUP BY 1, 2"""
+PROVIDER_DAILY_SQL = claims_sql.PROVIDERS + """
+SELECT d.*,
+  (SELECT count(DISTINCT beneid) FROM fact f WHERE f.provider IS NOT DISTINCT FROM d.provider AND f.claim_start = d.day) AS unique_benes,
+  (SELECT count(DISTINCT code) FROM dated_codes c
+    WHERE c.kind = 'dx' AND c.provider IS NOT DISTINCT FROM d.provider AND c.day = d.day) AS dx_distinct,
+  (SELECT count(DISTINCT code) FROM dated_codes c
+    WHERE c.kind = 'px' AND c.provider IS NOT DISTINCT FROM d.provider AND c.day = d.day) AS px_distinct
+FROM daily_sums d"""

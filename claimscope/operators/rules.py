@@ -13,6 +13,7 @@ from pyspark.sql import functions as F
 from pyspark.sql.types import IntegerType, LongType
 
 from claimscope.config import Settings
+from claimscope.operators import claims_sql
 from claimscope.functions.stats import quantile_columns
 from claimscope.operators.duplicates import attach_duplicate_signals, duplicate_signals
 from claimscope.operators.features import dx_prefix, with_claim_features
@@ -134,3 +135,11 @@ def provider_flags(flags: DataFrame) -> DataFrame:
         F.sum("overcharge_z_flag").cast(LongType()).alias("overcharge_z_claims"),
         F.sum("overcharge_iqr_flag").cast(LongType()).alias("overcharge_iqr_claims"),
     )
+
+# Reference SQL (DuckDB, over the raw feed views) for the rule outputs.
+CLAIM_Z_SQL = claims_sql.RULES + "\nSELECT * FROM claim_z"
+PEER_IQR_SQL = claims_sql.RULES + "\nSELECT * FROM peer_fences"
+UPCODING_SQL = claims_sql.RULES + "\nSELECT claimid, upcoding_ip_flag, upcoding_op_flag FROM flags"
+OVERCHARGE_SQL = claims_sql.RULES + "\nSELECT claimid, overcharge_z_flag, overcharge_iqr_flag FROM flags"
+CLAIM_FLAGS_SQL = claims_sql.RULES + "\nSELECT * EXCLUDE (provider) FROM flags"
+PROVIDER_FLAGS_SQL = claims_sql.RULES + "\nSELECT * FROM provider_flags"

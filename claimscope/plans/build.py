@@ -28,6 +28,7 @@ from claimscope.config import Settings
 from claimscope.operators import curate as cur
 from claimscope.operators import quality as qa
 from claimscope.operators import rules as rl
+from claimscope.operators.fact import FACT_COLUMNS
 from claimscope.plans.model import ClaimsModel
 from claimscope.session import warehouse_root
 from claimscope.sources.feeds import load_feeds
@@ -121,7 +122,11 @@ def build_feature_store(
 
     fact = m.fact  # gates: unique curated keys, no claim id in both feeds
     cur.require_unique_key(fact, "claimid", "claim_fact")
-    _write(m, run, "claim_fact", fact, "fact", partition_by=("claim_type",), sort_by=("provider", "claim_start"))
+    # Stored partitioned by claim month (month filters prune whole folders) and sorted by
+    # provider and date within each file; the model keeps reading the 29 fact columns.
+    by_month = fact.withColumn("claim_month", F.trunc("claim_start", "month"))
+    _write(m, run, "claim_fact", by_month, partition_by=("claim_month",), sort_by=("provider", "claim_start"))
+    m.pin("fact", read_table(spark, run, "claim_fact", FACT_COLUMNS))
 
     _write(m, run, "provider_monthly", m.monthly, "monthly", partition_by=("month_start",), sort_by=("provider",))
 

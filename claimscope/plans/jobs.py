@@ -26,30 +26,34 @@ from claimscope.sources.feeds import BENEFICIARIES, LABELS, load_feeds
 
 
 def _m(spark: SparkSession, root: str, gates: bool = False) -> ClaimsModel:
-    """The model of one feed folder. Key gates belong to the build (`feature_store_build`),
-    which stops the load; single queries read the curated frames as they are."""
+    """The model of one feed folder.
+
+    The curation and fact jobs run with the key gates on, so they stop (raising
+    `LoadStopped`) on a NULL or repeated key or a claim id in both feeds, as the
+    build does. Analysis jobs read the curated frames as they are; the build
+    (`feature_store_build`) gates every layer before it publishes anything."""
     return ClaimsModel(spark, root, gates=gates)
 
 
 # curation and the fact ----------------------------------------------------------
 def curate_provider_labels(spark: SparkSession, root: str) -> DataFrame:
-    return _m(spark, root).labels
+    return _m(spark, root, gates=True).labels
 
 
 def curate_beneficiaries(spark: SparkSession, root: str) -> DataFrame:
-    return _m(spark, root).benes
+    return _m(spark, root, gates=True).benes
 
 
 def curate_inpatient(spark: SparkSession, root: str) -> DataFrame:
-    return _m(spark, root).ip
+    return _m(spark, root, gates=True).ip
 
 
 def curate_outpatient(spark: SparkSession, root: str) -> DataFrame:
-    return _m(spark, root).op
+    return _m(spark, root, gates=True).op
 
 
 def claim_fact(spark: SparkSession, root: str) -> DataFrame:
-    return _m(spark, root).fact
+    return _m(spark, root, gates=True).fact
 
 
 def claim_with_dims(spark: SparkSession, root: str) -> DataFrame:

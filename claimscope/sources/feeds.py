@@ -67,9 +67,21 @@ def feed_path(root: str, feed: str) -> str:
     return f"{root.rstrip('/')}/{feed}.parquet"
 
 
+def spread(spark: SparkSession, df: DataFrame) -> DataFrame:
+    """`df` spread round-robin over every core when its scan has fewer splits than cores.
+
+    A small feed often arrives as one file of one or two row groups, which Spark
+    scans in as many tasks; the text parsing that follows would then run on one
+    core. Large feeds have enough splits already and are left as they are.
+    Column pruning and filters still reach the scan below the repartition.
+    """
+    cores = spark.sparkContext.defaultParallelism
+    return df.repartition(cores) if df.rdd.getNumPartitions() < cores else df
+
+
 def read_feed(spark: SparkSession, root: str, feed: str) -> DataFrame:
     """A raw feed stored as Parquet under `root`, in the declared column order."""
-    df = spark.read.parquet(feed_path(root, feed))
+    df = spread(spark, spark.read.parquet(feed_path(root, feed)))
     return df.select(*[F.col(f.name).cast(f.dataType) for f in feed_schema(feed, lineage=feed != ROSTER)])
 
 
