@@ -131,26 +131,67 @@ def provider_rollups(daily: DataFrame, items: DataFrame, s: Settings = Settings(
         *[F.sum(m).over(running).cast(LongType()).alias(m) for m in metrics],
     ).where(F.col("_active") == 1)
 
-    by_day = Window.partitionBy("provider").orderBy("day")
     if s.rolling_frame == "days":
-        by_day = Window.partitionBy("provider").orderBy(F.unix_date("day"))
+        out = _calendar_windows(counted, s)
+    else:
+        out = _row_windows(counted, s)
+    windows = [c for c in out.columns if c not in ("provider", "day", *metrics)]
+    return out.select("provider", "day", *windows, *metrics)
+
+
+def _row_windows(counted: DataFrame, s: Settings) -> DataFrame:
+    """Sums over the current and previous N-1 active days, from running sums.
+
+    A bounded row frame makes Spark re-aggregate the whole frame for every row
+    (rows x N work). Instead each quantity gets one running sum and one running
+    count of non-NULL values; the sum over the last N rows is the running sum
+    minus the running sum N rows back (`lag`), exact in decimal. A window sum is
+    NULL when its frame holds no value, as with a frame aggregate.
+    """
+    by_day = Window.partitionBy("provider").orderBy("day")
+    running = by_day.rowsBetween(Window.unboundedPreceding, Window.currentRow)
+    nonzero = F.when(F.col("reimb_sum") != 0, F.col("reimb_sum"))
+    sums = {"claims": F.col("claims"), "reimb": F.col("reimb_sum"), "ded": F.col("deductible_sum"), "nz": nonzero}
+    keep = ["provider", "day", *[c for c in counted.columns if c.startswith(("unique_benes_", "dx_distinct_", "px_distinct_"))]]
+    cum = counted.select(
+        *keep,
+        *[F.sum(F.coalesce(v, F.lit(0))).over(running).alias(f"_s_{k}") for k, v in sums.items()],
+        *[F.count(v).over(running).alias(f"_k_{k}") for k, v in sums.items()],
+    )
+
+    def last(kind: str, key: str, n: int):
+        col = F.col(f"_{kind}_{key}")
+        return col - F.coalesce(F.lag(col, n).over(by_day), F.lit(0))
+
+    def window_sum(key: str, n: int):
+        return F.when(last("k", key, n) > 0, last("s", key, n))
+
+    cols = [window_sum("claims", n).cast(LongType()).alias(f"claims_{n}d") for n in s.rolling_spans]
+    cols += [window_sum("reimb", n).cast(MONEY_SUM).alias(f"reimb_{n}d") for n in s.rolling_spans]
+    n30 = s.code_span
+    cols.append((window_sum("nz", n30).cast("double") / last("k", "nz", n30)).alias("avg_reimb_day_30d"))
+    reimb30 = window_sum("reimb", n30)
+    cols.append(F.when(reimb30 > 0, window_sum("ded", n30).cast("double") / reimb30.cast("double")).alias("deductible_share_30d"))
+    return cum.select(*keep, *cols)
+
+
+def _calendar_windows(counted: DataFrame, s: Settings) -> DataFrame:
+    """Sums over the calendar days [day - N + 1, day] (range frames on the day number)."""
+    by_day = Window.partitionBy("provider").orderBy(F.unix_date("day"))
 
     def frame(n: int):
-        return by_day.rangeBetween(1 - n, 0) if s.rolling_frame == "days" else by_day.rowsBetween(1 - n, 0)
+        return by_day.rangeBetween(1 - n, 0)
 
-    cols = []
-    for n in s.rolling_spans:
-        cols.append(F.sum("claims").over(frame(n)).cast(LongType()).alias(f"claims_{n}d"))
-    for n in s.rolling_spans:
-        cols.append(F.sum("reimb_sum").over(frame(n)).cast(MONEY_SUM).alias(f"reimb_{n}d"))
+    cols = [F.sum("claims").over(frame(n)).cast(LongType()).alias(f"claims_{n}d") for n in s.rolling_spans]
+    cols += [F.sum("reimb_sum").over(frame(n)).cast(MONEY_SUM).alias(f"reimb_{n}d") for n in s.rolling_spans]
     w30 = frame(s.code_span)
     nonzero = F.when(F.col("reimb_sum") != 0, F.col("reimb_sum").cast("double"))
     cols.append(F.avg(nonzero).over(w30).alias("avg_reimb_day_30d"))
     ded = F.sum("deductible_sum").over(w30).cast("double")
     reimb = F.sum("reimb_sum").over(w30).cast("double")
     cols.append(F.when(reimb > 0, ded / reimb).alias("deductible_share_30d"))
-    out = counted.select("provider", "day", *cols, *metrics)
-    return out.select(*ROLLUP_COLUMNS)
+    keep = [c for c in counted.columns if c.startswith(("unique_benes_", "dx_distinct_", "px_distinct_"))]
+    return counted.select("provider", "day", *cols, *keep)
 
 
 def provider_rollups_latest(rollups: DataFrame) -> DataFrame:
@@ -197,3 +238,15 @@ SELECT d.*,
   (SELECT count(DISTINCT code) FROM dated_codes c
     WHERE c.kind = 'px' AND c.provider IS NOT DISTINCT FROM d.provider AND c.day = d.day) AS px_distinct
 FROM daily_sums d"""
+PROVIDER_ROLLUPS_SQL = claims_sql.PROVIDERS + """
+SELECT w.provider, w.day, w.claims_30d, w.claims_90d, w.claims_365d, w.reimb_30d, w.reimb_90d, w.reimb_365d,
+  w.avg_reimb_day_30d, w.deductible_share_30d,
+  (SELECT count(DISTINCT beneid) FROM fact f WHERE f.provider = w.provider AND f.claim_start BETWEEN w.day - 29 AND w.day) AS unique_benes_30d,
+  (SELECT count(DISTINCT beneid) FROM fact f WHERE f.provider = w.provider AND f.claim_start BETWEEN w.day - 89 AND w.day) AS unique_benes_90d,
+  (SELECT count(DISTINCT beneid) FROM fact f WHERE f.provider = w.provider AND f.claim_start BETWEEN w.day - 364 AND w.day) AS unique_benes_365d,
+  (SELECT count(DISTINCT code) FROM dated_codes c
+    WHERE c.kind = 'dx' AND c.provider = w.provider AND c.day BETWEEN w.day - 29 AND w.day) AS dx_distinct_30d,
+  (SELECT count(DISTINCT code) FROM dated_codes c
+    WHERE c.kind = 'px' AND c.provider = w.provider AND c.day BETWEEN w.day - 29 AND w.day) AS px_distinct_30d
+FROM windows w"""
+

@@ -8,7 +8,7 @@ value counts and rolling distinct counts from coverage events.
 
 import math
 import os
-from datetime import date, datetime
+from datetime import datetime
 from decimal import Decimal
 
 import duckdb
@@ -43,6 +43,7 @@ CASES = {
     "provider_flags": (rules.PROVIDER_FLAGS_SQL, ["provider"]),
     "provider_monthly": (rollups.PROVIDER_MONTHLY_SQL, ["provider", "month_start"]),
     "provider_daily": (rollups.PROVIDER_DAILY_SQL, ["provider", "day"]),
+    "provider_rollups": (rollups.PROVIDER_ROLLUPS_SQL, ["provider", "day"]),
     "features_claim": (feature_tables.FEATURES_CLAIM_SQL, ["claimid"]),
     "features_provider": (feature_tables.FEATURES_PROVIDER_SQL, ["provider"]),
     "amount_percentiles": (profiling.AMOUNT_PERCENTILES_SQL, ["claim_type"]),
