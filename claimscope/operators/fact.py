@@ -22,13 +22,13 @@ def claim_fact(ip: DataFrame, op: DataFrame) -> DataFrame:
 
     Outpatient rows get NULL admission, discharge and DRG.
     """
-    ip_rows = ip.withColumn("claim_type", F.lit("IP"))
-    op_rows = (
-        op.withColumn("claim_type", F.lit("OP"))
-        .withColumn("admit_dt", F.lit(None).cast(DateType()))
-        .withColumn("discharge_dt", F.lit(None).cast(DateType()))
-        .withColumn("drg", F.lit(None).cast(StringType()))
-    )
+    ip_rows = ip.withColumns({"claim_type": F.lit("IP")})
+    op_rows = op.withColumns({
+        "claim_type": F.lit("OP"),
+        "admit_dt": F.lit(None).cast(DateType()),
+        "discharge_dt": F.lit(None).cast(DateType()),
+        "drg": F.lit(None).cast(StringType()),
+    })
     return ip_rows.select(*FACT_COLUMNS).unionByName(op_rows.select(*FACT_COLUMNS))
 
 

@@ -37,19 +37,21 @@ def with_claim_features(fact: DataFrame, s: Settings = Settings()) -> DataFrame:
     """Adds dx_count, px_count, primary_dx_prefix, dow, is_weekend, month, quarter,
     los_days, short_stay_flag, amount_zero_flag and amount_high_flag."""
     dow = (F.dayofweek("claim_start") - 1).cast(IntegerType())
-    return (
-        fact.withColumn("dx_count", non_null_count(DX))
-        .withColumn("px_count", non_null_count(PX))
-        .withColumn("primary_dx_prefix", dx_prefix())
-        .withColumn("dow", dow)
-        .withColumn("is_weekend", dow.isin(0, 6))
-        .withColumn("month", F.month("claim_start").cast(IntegerType()))
-        .withColumn("quarter", F.quarter("claim_start").cast(IntegerType()))
-        .withColumn("los_days", los_days())
-        .withColumn("short_stay_flag", F.when(F.col("los_days") < 2, 1).otherwise(0).cast(IntegerType()))
-        .withColumn("amount_zero_flag", (F.col("reimb_amt") == 0).cast(IntegerType()))
-        .withColumn("amount_high_flag", (F.col("reimb_amt") > F.lit(s.high_amount)).cast(IntegerType()))
-    )
+    los = los_days()
+    # One projection: a chain of withColumn calls would analyse the whole plan once per column.
+    return fact.withColumns({
+        "dx_count": non_null_count(DX),
+        "px_count": non_null_count(PX),
+        "primary_dx_prefix": dx_prefix(),
+        "dow": dow,
+        "is_weekend": dow.isin(0, 6),
+        "month": F.month("claim_start").cast(IntegerType()),
+        "quarter": F.quarter("claim_start").cast(IntegerType()),
+        "los_days": los,
+        "short_stay_flag": F.when(los < 2, 1).otherwise(0).cast(IntegerType()),
+        "amount_zero_flag": (F.col("reimb_amt") == 0).cast(IntegerType()),
+        "amount_high_flag": (F.col("reimb_amt") > F.lit(s.high_amount)).cast(IntegerType()),
+    })
 
 
 def claim_feature_exprs() -> list[Column]:

@@ -61,34 +61,32 @@ def score_claims(fact: DataFrame, peers: PeerTables, fences: DataFrame, s: Setti
     is_op = F.col("claim_type") == "OP"
     x = x.join(ip_peers, is_ip & (F.col("drg") == F.col("_ip_key")), "left")
     x = x.join(op_peers, is_op & (F.col("primary_dx_prefix") == F.col("_op_key")), "left")
-    x = x.withColumn("_pk", peer_key())
+    x = x.withColumns({"_pk": peer_key()})
     x = x.join(bounds, (F.col("claim_type") == F.col("_f_type")) & (F.col("_pk") == F.col("_f_key")), "left")
 
     amt = F.col("reimb_amt").cast("double")
     has_amt = amt.isNotNull()
-    x = (
-        x.withColumn("z_ip_reimb", _capped_z(amt, "_ip_mean", "_ip_sd", s.z_cap, is_ip & has_amt & F.col("_ip_key").isNotNull()))
-        .withColumn(
-            "z_ip_los",
-            _capped_z(F.col("los_days").cast("double"), "_ip_mean_los", "_ip_sd_los", None,
-                      is_ip & has_amt & F.col("_ip_key").isNotNull() & F.col("los_days").isNotNull()),
-        )
-        .withColumn("z_op_reimb", _capped_z(amt, "_op_mean", "_op_sd", s.z_cap, is_op & has_amt & F.col("_op_key").isNotNull()))
-    )
+    # Columns are added in two single projections (z-scores, then the flags that read them):
+    # every withColumn call would analyse the whole plan again.
+    x = x.withColumns({
+        "z_ip_reimb": _capped_z(amt, "_ip_mean", "_ip_sd", s.z_cap, is_ip & has_amt & F.col("_ip_key").isNotNull()),
+        "z_ip_los": _capped_z(F.col("los_days").cast("double"), "_ip_mean_los", "_ip_sd_los", None,
+                              is_ip & has_amt & F.col("_ip_key").isNotNull() & F.col("los_days").isNotNull()),
+        "z_op_reimb": _capped_z(amt, "_op_mean", "_op_sd", s.z_cap, is_op & has_amt & F.col("_op_key").isNotNull()),
+    })
 
     def flag(pred: Column) -> Column:
         return F.coalesce(pred, F.lit(False)).cast(IntegerType())
 
     fence = F.col("_q3") + F.lit(s.fence_k) * (F.col("_q3") - F.col("_q1"))
-    x = (
-        x.withColumn(
-            "upcoding_ip_flag",
-            flag((F.col("z_ip_reimb") > s.upcoding_ip_z) & ((F.col("z_ip_los") < s.upcoding_ip_los_z) | (F.col("short_stay_flag") == 1))),
-        )
-        .withColumn("upcoding_op_flag", flag(F.col("z_op_reimb") > s.upcoding_op_z))
-        .withColumn("overcharge_z_flag", flag((F.col("z_ip_reimb") > s.overcharge_z) | (F.col("z_op_reimb") > s.overcharge_z)))
-        .withColumn("overcharge_iqr_flag", flag(amt > fence))
-    )
+    x = x.withColumns({
+        "upcoding_ip_flag": flag(
+            (F.col("z_ip_reimb") > s.upcoding_ip_z) & ((F.col("z_ip_los") < s.upcoding_ip_los_z) | (F.col("short_stay_flag") == 1))
+        ),
+        "upcoding_op_flag": flag(F.col("z_op_reimb") > s.upcoding_op_z),
+        "overcharge_z_flag": flag((F.col("z_ip_reimb") > s.overcharge_z) | (F.col("z_op_reimb") > s.overcharge_z)),
+        "overcharge_iqr_flag": flag(amt > fence),
+    })
     return x.drop("_ip_key", "_ip_mean", "_ip_sd", "_ip_mean_los", "_ip_sd_los", "_op_key", "_op_mean", "_op_sd", "_pk", "_f_type", "_f_key", "_q1", "_q3")
 
 

@@ -27,8 +27,6 @@ from claimscope.operators import rules as rl
 from claimscope.sources.feeds import BENEFICIARIES, INPATIENT, LABELS, OUTPATIENT, ROSTER, read_feed
 
 
-def _keep(df: DataFrame) -> DataFrame:
-    return df.persist(StorageLevel.MEMORY_AND_DISK)
 
 
 class ClaimsModel:
@@ -37,6 +35,19 @@ class ClaimsModel:
         self.root = root
         self.s = settings
         self.gates = gates
+        self._kept: list[DataFrame] = []
+
+    def _keep(self, df: DataFrame) -> DataFrame:
+        """Persist a frame several later frames read (memory, spilling to disk)."""
+        kept = df.persist(StorageLevel.MEMORY_AND_DISK)
+        self._kept.append(kept)
+        return kept
+
+    def release(self) -> None:
+        """Drop every frame this model persisted, once the work that reads them is done."""
+        for df in self._kept:
+            df.unpersist()
+        self._kept.clear()
 
     def pin(self, name: str, df: DataFrame) -> DataFrame:
         """Use `df` as the frame `name` from now on, e.g. a table just written and read back.
@@ -49,7 +60,7 @@ class ClaimsModel:
 
     # raw feeds -------------------------------------------------------------
     def raw(self, feed: str) -> DataFrame:
-        return read_feed(self.spark, self.root, feed)
+        return read_feed(self.spark, self.root, feed, spread_small=True)
 
     @cached_property
     def raw_labels(self) -> DataFrame:
@@ -74,19 +85,19 @@ class ClaimsModel:
     # curated (typed, deduplicated, before the gates) ------------------------
     @cached_property
     def typed_labels(self) -> DataFrame:
-        return _keep(cur.curate_provider_labels(self.raw_labels))
+        return self._keep(cur.curate_provider_labels(self.raw_labels))
 
     @cached_property
     def typed_benes(self) -> DataFrame:
-        return _keep(cur.curate_beneficiaries(self.raw_benes, self.s))
+        return self._keep(cur.curate_beneficiaries(self.raw_benes, self.s))
 
     @cached_property
     def typed_ip(self) -> DataFrame:
-        return _keep(cur.curate_inpatient(self.raw_ip, self.s))
+        return self._keep(cur.curate_inpatient(self.raw_ip, self.s))
 
     @cached_property
     def typed_op(self) -> DataFrame:
-        return _keep(cur.curate_outpatient(self.raw_op, self.s))
+        return self._keep(cur.curate_outpatient(self.raw_op, self.s))
 
     def _gate(self, df: DataFrame, key: str, table: str) -> DataFrame:
         return cur.require_unique_key(df, key, table) if self.gates else df
@@ -135,7 +146,7 @@ class ClaimsModel:
     # claims ------------------------------------------------------------------
     @cached_property
     def scored(self) -> DataFrame:
-        return _keep(rl.score_claims(self.fact, self.peers, self.fences, self.s))
+        return self._keep(rl.score_claims(self.fact, self.peers, self.fences, self.s))
 
     @cached_property
     def provider_flags(self) -> DataFrame:
@@ -169,7 +180,7 @@ class ClaimsModel:
     # provider table ------------------------------------------------------------
     @cached_property
     def features_provider(self) -> DataFrame:
-        return _keep(ft.features_provider(self.provider_flags, self.rollups_latest, self.peer_norm, self.labels, self.s))
+        return self._keep(ft.features_provider(self.provider_flags, self.rollups_latest, self.peer_norm, self.labels, self.s))
 
     @cached_property
     def providers_with_ratio(self) -> DataFrame:

@@ -79,9 +79,15 @@ def spread(spark: SparkSession, df: DataFrame) -> DataFrame:
     return df.repartition(cores) if df.rdd.getNumPartitions() < cores else df
 
 
-def read_feed(spark: SparkSession, root: str, feed: str) -> DataFrame:
-    """A raw feed stored as Parquet under `root`, in the declared column order."""
-    df = spread(spark, spark.read.parquet(feed_path(root, feed)))
+def read_feed(spark: SparkSession, root: str, feed: str, spread_small: bool = False) -> DataFrame:
+    """A raw feed stored as Parquet under `root`, in the declared column order.
+
+    `spread_small` spreads a feed with few scan splits over every core (`spread`),
+    worth it before heavy per-row parsing, not before a plain aggregate.
+    """
+    df = spark.read.parquet(feed_path(root, feed))
+    if spread_small:
+        df = spread(spark, df)
     return df.select(*[F.col(f.name).cast(f.dataType) for f in feed_schema(feed, lineage=feed != ROSTER)])
 
 

@@ -126,13 +126,17 @@ def stage_feeds(spark: SparkSession, feeds_root: str, out_root: str) -> DataFram
         )
         materialize(staged, out_root, f"{feed}.parquet")
         written = read_table(spark, out_root, f"{feed}.parquet")
-        filled = raw.agg(F.count_if(F.col("load_file_name").isNull()).alias("file_names_filled"))
-        counted = written.agg(F.count(F.lit(1)).alias("rows"))
+        # Two one-row counts (staged rows, and input rows without a file name) stacked and
+        # summed into one report row; no join is needed to put them side by side.
+        filled = raw.agg(F.lit(0).cast(LongType()).alias("rows"),
+                         F.count_if(F.col("load_file_name").isNull()).cast(LongType()).alias("file_names_filled"))
+        counted = written.agg(F.count(F.lit(1)).cast(LongType()).alias("rows"),
+                              F.lit(0).cast(LongType()).alias("file_names_filled"))
         rows.append(
-            counted.withColumn("_k", F.lit(1)).join(filled.withColumn("_k", F.lit(1)), "_k").select(
+            counted.unionByName(filled).agg(
                 F.lit(feed).alias("feed"),
-                F.col("rows").cast(LongType()),
-                F.col("file_names_filled").cast(LongType()),
+                F.sum("rows").cast(LongType()).alias("rows"),
+                F.sum("file_names_filled").cast(LongType()).alias("file_names_filled"),
             )
         )
     out = rows[0]
