@@ -281,6 +281,27 @@ def coding_intensity(claims: DataFrame) -> DataFrame:
     )
 
 
+def provider_label_summary(providers: DataFrame) -> DataFrame:
+    """Per fraud label (1, 0, or NULL for unlabelled providers) and provider metric: providers in
+    the group, how many have a value, and the mean and median of the metric.
+
+    The comparison between labelled groups that the exploratory analysis draws, as one table.
+    Metrics are melted to long form, so one aggregate (combined map-side) serves all of them;
+    the medians come from the exact value-count quantiles.
+    """
+    label = "label_provider_fraud_1_0"
+    long = melt(providers, PROVIDER_METRICS, ids=[label], name="metric")
+    stats = long.groupBy(label, "metric").agg(
+        F.count(F.lit(1)).cast(LongType()).alias("providers"),
+        F.count("value").cast(LongType()).alias("n"),
+        F.avg("value").alias("mean"),
+    )
+    medians = quantile_columns(long.withColumn("_label", F.coalesce(F.col(label), F.lit(-1))), "value",
+                               {"median": 0.5}, by=["_label", "metric"])
+    keyed = stats.withColumn("_label", F.coalesce(F.col(label), F.lit(-1)))
+    return keyed.join(medians, ["_label", "metric"], "left").select(label, "metric", "providers", "n", "mean", "median")
+
+
 SCATTER_PAIRS = [("claims_30d", "avg_reimb_per_claim"), ("unique_benes_30d", "reimb_30d")]
 
 

@@ -359,6 +359,10 @@ def scatter_bins(spark: SparkSession, root: str) -> DataFrame:
     return pf.scatter_bins(_m(spark, root).providers_with_ratio)
 
 
+def provider_label_summary(spark: SparkSession, root: str) -> DataFrame:
+    return pf.provider_label_summary(_m(spark, root).features_provider)
+
+
 def z_tail_counts(spark: SparkSession, root: str) -> DataFrame:
     return pf.z_tail_counts(_m(spark, root).features_provider)
 
