@@ -18,6 +18,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from claimscope.config import Settings
+from claimscope.session import ensure_checkpoint_dir
 from claimscope.operators import curate as cur
 from claimscope.operators import fact as fct
 from claimscope.operators import feature_tables as ft
@@ -38,8 +39,17 @@ class ClaimsModel:
         self._kept: list[DataFrame] = []
 
     def _keep(self, df: DataFrame) -> DataFrame:
-        """Persist a frame several later frames read (memory, spilling to disk)."""
-        kept = df.persist(StorageLevel.MEMORY_AND_DISK)
+        """Materialise a frame several later frames read, and cut its lineage.
+
+        The frame is persisted (memory, spilling to disk) and checkpointed into the
+        session's `spark.checkpoint.dir`: later frames start from the saved copy, so
+        their plans stay shallow (Catalyst does not re-analyse the curation under every
+        step) and a lost executor recomputes from the checkpoint, not from the raw feeds.
+        """
+        ensure_checkpoint_dir(self.spark)
+        cached = df.persist(StorageLevel.MEMORY_AND_DISK)
+        kept = cached.checkpoint(eager=True)
+        cached.unpersist()
         self._kept.append(kept)
         return kept
 
