@@ -8,7 +8,7 @@ import os
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from claimscope.llm import decontaminate, nearest, token_counts, warc
+from claimscope.llm import decontaminate, near_dedup, nearest, passage_dedup, token_counts, warc
 from claimscope.llm.tables import shared_folder
 
 
@@ -37,3 +37,13 @@ def benchmark_leaks(spark: SparkSession, folder: str) -> DataFrame:
 def nearest_vectors(spark: SparkSession, folder: str) -> DataFrame:
     """The five nearest rows of every fiftieth vector."""
     return nearest.nearest(read(spark, folder, "embeddings"), F.col("vec_id") % 50 == 0)
+
+
+def document_groups(spark: SparkSession, folder: str) -> DataFrame:
+    """Groups of near-duplicate documents."""
+    return near_dedup.near_duplicates(read(spark, folder, "documents"))
+
+
+def repeated_passages(spark: SparkSession, folder: str) -> DataFrame:
+    """Paragraphs that repeat within and across documents, with the occurrence to keep."""
+    return passage_dedup.repeated_passages(read(spark, folder, "documents")).drop("text_tag")

@@ -24,12 +24,16 @@ from pyspark.sql import functions as F
 
 CHUNK_CHARS = 1 << 20
 #: Compiled words per worker; beyond it the table starts afresh.
-MAX_WORDS = 400_000
+MAX_WORDS = 1_000_000
 #: Longer words are counted each time and not kept.
 MAX_KEPT_CHARS = 40
-#: White space that every tokenizer of this kind drops. Rarer kinds stay inside a word, where the
-#: tokenizer library itself splits them.
-SPACES = str.maketrans("\n\t\r", "   ")
+#: ASCII punctuation after a letter always starts a token of its own.
+PUNCTUATION = "!\"#$%&'()*+,-./:;=>?@[\\]^_`{|}~"
+
+
+def words_of(text: str) -> list[str]:
+    """Split at common white space; rarer kinds stay inside a word, where the tokenizer itself splits them."""
+    return text.replace("\n", " ").replace("\t", " ").replace("\r", " ").split(" ")
 
 
 @dataclass(frozen=True)
@@ -43,6 +47,17 @@ class StateMap:
     open: bool = False
 
 
+class Transitions(dict):
+    """Word -> emitted tokens; a word that is not compiled is counted by the library."""
+
+    def __init__(self, count):
+        super().__init__({"": 0})
+        self.count = count
+
+    def __missing__(self, word: str) -> int:
+        return self.count(word)
+
+
 class CountingTransducer:
     def __init__(self, tokenizer_json: str):
         os.environ["TOKENIZERS_PARALLELISM"] = "false"
@@ -51,51 +66,55 @@ class CountingTransducer:
         self.tokenizer = Tokenizer.from_str(tokenizer_json)
         self.tokenizer.no_truncation()
         self.tokenizer.no_padding()
-        self.emits: dict[str, int] = {"": 0}
+        self.special = [t.content for t in self.tokenizer.get_added_tokens_decoder().values()]
+        self.parts = Transitions(self.encoded)
+        self.emits = Transitions(self.encoded)
+
+    def encoded(self, word: str) -> int:
+        return len(self.tokenizer.encode(word, add_special_tokens=False))
+
+    def split(self, word: str) -> tuple[str, str]:
+        """A word as letters and the punctuation after them, where these are tokenized apart."""
+        core = word.rstrip(PUNCTUATION)
+        if not core or not core[-1].isalpha() or any(t in word for t in self.special):
+            return word, ""
+        return core.lower() if core.isascii() else core, word[len(core) :]
 
     def compile(self, words: set[str]) -> None:
         """Add the transitions of new words."""
-        new = [w for w in words if w not in self.emits]
-        if len(self.emits) + len(new) > MAX_WORDS:
-            self.emits = {"": 0}
-            new = list(words)
-        for at in range(0, len(new), 10_000):
-            part = new[at : at + 10_000]
-            coded = self.tokenizer.encode_batch_fast(part, add_special_tokens=False)
-            self.emits.update((w, len(c)) for w, c in zip(part, coded))
-
-    def word(self, word: str) -> int:
-        count = self.emits.get(word)
-        if count is None:
-            count = len(self.tokenizer.encode(word, add_special_tokens=False))
-            if len(word) <= MAX_KEPT_CHARS:
-                self.emits[word] = count
-        return count
+        if len(self.emits) + len(words) > MAX_WORDS:
+            self.emits, self.parts = Transitions(self.encoded), Transitions(self.encoded)
+        new = {w: self.split(w) for w in words if w not in self.emits}
+        parts = list({part for pair in new.values() for part in pair} - self.parts.keys())
+        for at in range(0, len(parts), 10_000):
+            some = parts[at : at + 10_000]
+            self.parts.update(zip(some, map(len, self.tokenizer.encode_batch_fast(some, add_special_tokens=False))))
+        self.emits.update((w, self.parts[a] + self.parts[b]) for w, (a, b) in new.items())
 
     def read(self, chunk: str) -> StateMap:
-        words = chunk.translate(SPACES).split(" ")
+        words = words_of(chunk)
         if len(words) == 1:
             return StateMap(words[0], open=True)
-        return StateMap(words[0], sum(map(self.word, words[1:-1])), words[-1])
+        return StateMap(words[0], sum(map(self.emits.__getitem__, words[1:-1])), words[-1])
 
     def join(self, a: StateMap, b: StateMap) -> StateMap:
         if a.open:
             return StateMap(a.head + b.head, b.tokens, b.tail, b.open)
         if b.open:
             return StateMap(a.head, a.tokens, a.tail + b.head)
-        return StateMap(a.head, a.tokens + self.word(a.tail + b.head) + b.tokens, b.tail)
+        return StateMap(a.head, a.tokens + self.emits[a.tail + b.head] + b.tokens, b.tail)
 
     def count(self, text: str, chunk_chars: int = CHUNK_CHARS) -> int:
         maps = [self.read(text[at : at + chunk_chars]) for at in range(0, len(text), chunk_chars)]
         while len(maps) > 1:
             maps = [self.join(*maps[k : k + 2]) if k + 1 < len(maps) else maps[k] for k in range(0, len(maps), 2)]
-        return sum(self.word(w) for m in maps for w in (m.head, m.tail)) + sum(m.tokens for m in maps)
+        return sum(self.emits[w] for m in maps for w in (m.head, m.tail)) + sum(m.tokens for m in maps)
 
     def count_all(self, texts: list[str]) -> list[int]:
         words: set[str] = set()
         for text in texts:
             if len(text) <= CHUNK_CHARS:
-                words.update(text.translate(SPACES).split(" "))
+                words.update(words_of(text))
         self.compile({w for w in words if len(w) <= MAX_KEPT_CHARS})
         return [self.count(text) for text in texts]
 

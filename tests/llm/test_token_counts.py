@@ -9,7 +9,7 @@ PATH = os.path.join(os.environ["TOKENIZER_DIR"], "word_bpe_49k.json")
 # Made up for the test: odd spacing, special strings, combining marks, long words, emoji, other scripts.
 TEXTS = [
     "", " ", "Hello world", "don't  stop'll\n\nnow\t1234 a1b2", "<|endoftext|> in a text<|startoftext|>x", "É é ́x ΣΑΣ İstanbul",
-    "a b c\x1cd\x85e\x0bf", "x" * 5000, "word " * 3000, "日本語のテキスト 😀😀👩‍👩‍👧 مرحبا", "ends with space ", "\r\n\r\n", "!!!???...;;; ((a))",
+    "a b c\x1cd\x85e\x0bf", "x" * 5000, "word " * 3000, "日本語のテキスト 😀😀👩‍👩‍👧 مرحبا", "ends with space ", "\r\n\r\n", "!!!???...;;; ((a))", "it's. IT'S, x'. e\u0301. a<|endoftext|>. Ab|> <|endoftext |>", "ª². ½! x\u200b. K.",
 ]
 
 
