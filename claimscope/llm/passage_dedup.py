@@ -19,8 +19,8 @@ from claimscope.llm.components import components
 from claimscope.llm.shingles import WordHashes, shingles
 from claimscope.llm.tables import saved, text_tag
 
-#: Ten bands of three hashes find a pair of similarity 0.8 with probability 0.9992, one of 0.9 with 0.999998.
-BANDS, ROWS = 10, 3
+#: Fourteen bands of three hashes miss a pair of similarity 0.8 with probability 0.00004.
+BANDS, ROWS = 14, 3
 SEEDS = np.random.default_rng(2).integers(1, 2**63, BANDS * ROWS, dtype=np.uint64) * np.uint64(2) + np.uint64(1)
 #: Shorter paragraphs repeat by chance or by custom (greetings, captions) and are left alone.
 MIN_WORDS = 30
