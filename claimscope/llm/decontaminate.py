@@ -17,7 +17,7 @@ import pandas as pd
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from claimscope.llm.tables import text_tag
+from claimscope.llm.tables import same, text_tag
 
 WINDOW = 10
 #: Benchmark characters in one broadcast block (about 100 MB of windows in a task).
@@ -153,3 +153,9 @@ def contamination(docs: DataFrame, benchmark: DataFrame, block_chars: int = BLOC
         F.sha2(F.array_join(F.array_sort("own"), ","), 256).alias("items_sha256"),
         (F.size("hit") > 0).alias("contaminated"), F.array_sort("hit").alias("hit_words"), F.col("tag").alias("text_tag"),
     )
+
+
+def without_leaks(docs: DataFrame, benchmark: DataFrame) -> DataFrame:
+    """`docs` without those that hold a benchmark window, with all their columns. NULL texts stay."""
+    leaks = contamination(docs, benchmark).filter("contaminated").select(F.col("doc_id").alias("leak_id"), F.col("text_tag").alias("leak_tag")).distinct()
+    return docs.join(leaks, same(docs["doc_id"], F.col("leak_id")) & (text_tag(docs["text"]) == F.col("leak_tag")), "left_anti")

@@ -87,3 +87,12 @@ def similar(pairs: DataFrame, docs: DataFrame, similarity: float) -> DataFrame:
     both = pairs.join(texts.select(F.col("doc_id").alias("a"), F.col("text").alias("text_a")), "a")
     both = both.join(texts.select(F.col("doc_id").alias("b"), F.col("text").alias("text_b")), "b")
     return both.mapInPandas(verify, "a long, b long").distinct()
+
+
+def without_copies(docs: DataFrame, similarity: float = 0.8) -> DataFrame:
+    """`docs` with one row of each group of near duplicates, that with the smallest doc_id, and with all columns.
+
+    Rows without an id are in no group and stay; of rows that share an id one stays."""
+    groups = near_duplicates(docs, similarity)
+    first = groups.filter("doc_id = class_id").select("doc_id").distinct()
+    return docs.join(first, "doc_id", "left_semi").dropDuplicates(["doc_id"]).unionAll(docs.filter("doc_id IS NULL"))

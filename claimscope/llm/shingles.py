@@ -25,6 +25,10 @@ class WordHashes(dict):
         value = self[word] = int.from_bytes(hashlib.blake2b(word.encode("utf-8", "replace"), digest_size=8).digest(), "little")
         return value
 
+    def one(self, word: bytes) -> int:
+        """The hash of an encoded word."""
+        return int.from_bytes(hashlib.blake2b(word, digest_size=8).digest(), "little")
+
     def of(self, text: str) -> np.ndarray:
         words = text.lower().split()
         return np.fromiter(map(self.__getitem__, words), np.uint64, len(words))
