@@ -4,9 +4,9 @@ Suffixes are compared by tokens, hashes of their leading bytes, so that none car
 splitters deal them into buckets by these tokens, each bucket is sorted, and equal suffixes are neighbours;
 the first and last of every bucket are compared across bucket boundaries.
 
-This is done twice. First for runs of neighbouring suffixes that begin with the same anchor (see `anchors`):
-a run equal to another is repeated as a whole, one whose anchor occurs nowhere else is unique. Only the runs
-in between, where a repeated string begins or ends, are then sorted suffix by suffix.
+This starts with runs of neighbouring suffixes that share an anchor (see `anchors`): a run equal to another is
+repeated as a whole, one whose anchor occurs nowhere else is unique. The runs in between, where a repeated
+string begins or ends, are cut into short runs and sorted again, and what is still undecided suffix by suffix.
 """
 
 from __future__ import annotations
@@ -15,6 +15,7 @@ from collections.abc import Iterator
 
 import numpy as np
 import pandas as pd
+import zstandard
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
@@ -23,6 +24,8 @@ from claimscope.llm.tables import same, saved, text_tag
 
 #: Bytes of the shortest string whose repeats are removed.
 LENGTH = 400
+#: Suffixes in a short run.
+SHORT = 16
 
 
 def neighbours(rows: pd.DataFrame) -> pd.DataFrame:
@@ -91,29 +94,65 @@ def repeated_spans(docs: DataFrame, length: int = LENGTH) -> DataFrame:
                 out["doc_id"], out["text_tag"] = own["doc_id"].to_numpy(), own["text_tag"].to_numpy()
                 yield out.astype({"first": "Int64", "second": "Int64"})[["doc_id", "text_tag", "start", "windows", "first", "second"]]
 
-    def open_up(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
+    runs = saved(texts.mapInPandas(cut, schema), "runs")
+    known = runs.filter("first IS NULL")
+    levels = [compared(runs.filter("first IS NOT NULL"))]
+    for most in (SHORT, 1):
+        levels.append(compared(saved(opened(docs, levels[-1].filter("part"), length, most), "short-runs")))
+    spans = known
+    for marked in levels:
+        spans = spans.unionAll(marked.filter("whole").select(*known.columns))
+    return spans.select("doc_id", "text_tag", "start", (F.col("start") + F.col("windows") + (length - 1)).alias("stop"))
+
+
+def opened(docs: DataFrame, runs: DataFrame, length: int, most: int) -> DataFrame:
+    """`runs` cut into runs of at most `most` suffixes, at places that depend on their anchor.
+
+    `first` becomes a hash of the bytes that all suffixes of a short run share within `length`, `second` one of
+    all their bytes."""
+    def cut(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
+        unpack = zstandard.ZstdDecompressor().decompress
         for batch in batches:
-            for doc_id, tag, text, runs in zip(batch["doc_id"], batch["text_tag"], batch["text"], batch["runs"]):
-                starts, firsts, seconds = [], [], []
-                for run in runs:
+            out = []
+            for doc_id, tag, packed, found in zip(batch["doc_id"], batch["text_tag"], batch["packed"], batch["found"]):
+                text = unpack(packed)
+                for run in found:
                     at, n = run["start"], run["windows"]
                     hashed = Hashed(np.frombuffer(text, np.uint8, n + length - 1, at))
-                    starts.append(np.arange(at, at + n))
-                    firsts.append(hashed.every(length // 2)[:n])
-                    seconds.append(hashed.every(length))
-                yield pd.DataFrame({
-                    "doc_id": doc_id, "text_tag": tag, "start": np.concatenate(starts), "windows": 1,
-                    "first": np.concatenate(firsts).view(np.int64), "second": np.concatenate(seconds).view(np.int64),
-                })
+                    anchor = 0
+                    if most > 1:
+                        pieces = hashed.every(max(1, length // 4)).view(np.int64)
+                        anchor = n - 1 + int(np.argmax(pieces[n - 1 :] == run["first"]))
+                    starts = np.unique(np.append(np.arange(anchor % most, n, most), 0))
+                    count = np.diff(np.append(starts, n))
+                    shared = np.where(count > 1, length - count + 1, length // 2)
+                    out.append(pd.DataFrame({
+                        "doc_id": doc_id, "text_tag": tag, "start": at + starts, "windows": count,
+                        "first": hashed.runs(starts + count - 1, shared).view(np.int64), "second": hashed.runs(starts, count + length - 1).view(np.int64),
+                    }))
+            if out:
+                yield pd.concat(out)
+
+    wanted = runs.groupBy("doc_id", "text_tag").agg(F.collect_list(F.struct("start", "windows", "first")).alias("found"))
+    schema = runs.drop("whole", "part").schema
+    return with_found(packed(docs.filter("text IS NOT NULL")), wanted, "inner").mapInPandas(cut, schema)
+
+
+def packed(docs: DataFrame) -> DataFrame:
+    """doc_id, text_tag and the compressed UTF-8 bytes of the text, which halves what a join has to move."""
+    def pack(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
+        compress = zstandard.ZstdCompressor(1).compress
+        for batch in batches:
+            yield batch[["doc_id", "text_tag"]].assign(packed=[compress(text) for text in batch["text"]])
 
-    runs = saved(texts.mapInPandas(cut, schema), "runs")
-    known = runs.filter("first IS NULL")
-    marked = compared(runs.filter("first IS NOT NULL"))
-    mixed = marked.filter("part").groupBy(F.col("doc_id").alias("in_doc"), F.col("text_tag").alias("in_tag")).agg(F.collect_list(F.struct("start", "windows")).alias("runs"))
-    holders = texts.join(mixed, same(F.col("doc_id"), F.col("in_doc")) & (F.col("text_tag") == F.col("in_tag"))).drop("in_doc", "in_tag")
-    single = compared(saved(holders.mapInPandas(open_up, schema), "single-suffixes"))
-    spans = [df.select("doc_id", "text_tag", "start", (F.col("start") + F.col("windows") + (length - 1)).alias("stop")) for df in (known, marked.filter("whole"), single.filter("whole"))]
-    return spans[0].unionAll(spans[1]).unionAll(spans[2])
+    texts = docs.select("doc_id", text_tag("text").alias("text_tag"), F.coalesce("text", F.lit("")).cast("binary").alias("text"))
+    return texts.mapInPandas(pack, f"doc_id {docs.schema['doc_id'].dataType.simpleString()}, text_tag int, packed binary")
+
+
+def with_found(texts: DataFrame, found: DataFrame, how: str) -> DataFrame:
+    """`texts` with the column `found` of their document."""
+    found = found.withColumnsRenamed({"doc_id": "in_doc", "text_tag": "in_tag"})
+    return texts.join(found, same(F.col("doc_id"), F.col("in_doc")) & (F.col("text_tag") == F.col("in_tag")), how).drop("in_doc", "in_tag")
 
 
 def without_repeats(docs: DataFrame, length: int = LENGTH) -> DataFrame:
@@ -127,9 +166,12 @@ def without_repeats(docs: DataFrame, length: int = LENGTH) -> DataFrame:
     id_type = docs.schema["doc_id"].dataType.simpleString()
 
     def remove(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
+        unpack = zstandard.ZstdDecompressor().decompress
         for batch in batches:
-            spans, kept = [], []
-            for text, found in zip(batch["text"], batch["found"]):
+            spans, kept, sizes = [], [], []
+            for packed_text, found in zip(batch["packed"], batch["found"]):
+                text = unpack(packed_text)
+                sizes.append(len(text))
                 merged: list[list[int]] = []
                 for start, stop in sorted((s["start"], s["stop"]) for s in found) if found is not None else ():
                     if merged and start <= merged[-1][1]:
@@ -139,9 +181,7 @@ def without_repeats(docs: DataFrame, length: int = LENGTH) -> DataFrame:
                 ends = [0, *(x for span in merged for x in span), len(text)]
                 kept.append(b"".join(text[a:b] for a, b in zip(ends[::2], ends[1::2])))
                 spans.append([{"start": a, "stop": b} for a, b in merged])
-            yield pd.DataFrame({"doc_id": batch["doc_id"], "n_bytes": batch["text"].map(len), "spans": spans, "kept": kept})
+            yield pd.DataFrame({"doc_id": batch["doc_id"], "n_bytes": sizes, "spans": spans, "kept": kept})
 
-    found = repeated_spans(docs, length).groupBy(F.col("doc_id").alias("in_doc"), F.col("text_tag").alias("in_tag")).agg(F.collect_list(F.struct("start", "stop")).alias("found"))
-    texts = docs.select("doc_id", text_tag("text").alias("text_tag"), F.coalesce("text", F.lit("")).cast("binary").alias("text"))
-    joined = texts.join(found, same(F.col("doc_id"), F.col("in_doc")) & (F.col("text_tag") == F.col("in_tag")), "left")
-    return joined.select("doc_id", "text", "found").mapInPandas(remove, f"doc_id {id_type}, n_bytes long, spans array<struct<start:int,stop:int>>, kept binary")
+    found = repeated_spans(docs, length).groupBy("doc_id", "text_tag").agg(F.collect_list(F.struct("start", "stop")).alias("found"))
+    return with_found(packed(docs), found, "left").mapInPandas(remove, f"doc_id {id_type}, n_bytes long, spans array<struct<start:int,stop:int>>, kept binary")
