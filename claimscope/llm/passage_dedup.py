@@ -7,6 +7,7 @@ group the first occurrence stays.
 
 from __future__ import annotations
 
+import hashlib
 from collections.abc import Iterator
 
 import numpy as np
@@ -16,26 +17,34 @@ from pyspark.sql import functions as F
 
 from claimscope.llm.banding import candidate_pairs
 from claimscope.llm.components import components
-from claimscope.llm.shingles import WordHashes, shingles
+from claimscope.llm.shingles import MIX, SHIFT, WordHashes, shingles
 from claimscope.llm.tables import saved, text_tag
 
 #: Fourteen bands of three hashes miss a pair of similarity 0.8 with probability 0.00004.
 BANDS, ROWS = 14, 3
 SEEDS = np.random.default_rng(2).integers(1, 2**63, BANDS * ROWS, dtype=np.uint64) * np.uint64(2) + np.uint64(1)
+#: Words whose paragraphs are banded in one go.
+GATHERED = 100_000
 #: Shorter paragraphs repeat by chance or by custom (greetings, captions) and are left alone.
 MIN_WORDS = 30
 
 
-def band_keys(found: np.ndarray) -> list[int]:
-    ranks = found[:, None] * SEEDS
-    ranks ^= ranks >> np.uint64(31)
-    least = ranks.min(axis=0).reshape(BANDS, ROWS)
-    return [int(shingles(np.append(band, np.uint64(k)))[0].view(np.int64)) for k, band in enumerate(least)]
+def band_keys(found: list[np.ndarray]) -> np.ndarray:
+    """One key per paragraph and band, from the smallest shingles of each paragraph in `found`."""
+    joined = np.concatenate(found)
+    starts = np.cumsum([0] + [len(x) for x in found[:-1]])
+    keys = np.tile(np.arange(BANDS, dtype=np.uint64), (len(found), 1))
+    for k, seed in enumerate(SEEDS):
+        ranks = joined * seed
+        ranks ^= ranks >> np.uint64(31)
+        band = (keys[:, k // ROWS] ^ np.minimum.reduceat(ranks, starts)) * MIX
+        keys[:, k // ROWS] = band ^ (band >> SHIFT)
+    return keys.view(np.int64)
 
 
 def paragraph_node(words: np.ndarray) -> int:
     """A paragraph's identity: a hash of all its words."""
-    return int(shingles(words, len(words))[0].view(np.int64))
+    return int.from_bytes(hashlib.blake2b(words.tobytes(), digest_size=8).digest(), "little", signed=True)
 
 
 def repeated_passages(docs: DataFrame, similarity: float = 0.8, min_words: int = MIN_WORDS) -> DataFrame:
@@ -51,15 +60,30 @@ def repeated_passages(docs: DataFrame, similarity: float = 0.8, min_words: int =
 
     def split(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
         hashes = WordHashes()
+        rows: list[tuple] = []
+        found: list[np.ndarray] = []
+
+        def keyed() -> pd.DataFrame:
+            out = pd.DataFrame(rows, columns=["doc_id", "text_tag", "paragraph", "n_words", "node", "size"])
+            out["keys"] = list(band_keys(found))
+            rows.clear()
+            found.clear()
+            return out
+
+        waiting = 0
         for batch in batches:
-            rows = []
             for doc_id, tag, text in zip(batch["doc_id"], batch["text_tag"], batch["text"]):
                 for k, line in enumerate((text or "").split("\n")):
                     words = hashes.of(line) if len(line) >= 2 * min_words - 1 else ()
                     if len(words) >= min_words:
-                        found = np.unique(shingles(words))
-                        rows.append((doc_id, tag, k, len(words), paragraph_node(words), len(found), band_keys(found)))
-            yield pd.DataFrame(rows, columns=["doc_id", "text_tag", "paragraph", "n_words", "node", "size", "keys"])
+                        found.append(np.unique(shingles(words)))
+                        rows.append((doc_id, tag, k, len(words), paragraph_node(words), len(found[-1])))
+                        waiting += len(words)
+                        if waiting > GATHERED:
+                            yield keyed()
+                            waiting = 0
+        if rows:
+            yield keyed()
 
     texts = docs.select("doc_id", text_tag("text").alias("text_tag"), "text")
     found = saved(texts.mapInPandas(
@@ -71,12 +95,10 @@ def repeated_passages(docs: DataFrame, similarity: float = 0.8, min_words: int =
     nodes = saved(nodes, "paragraph-nodes")
     pairs = saved(candidate_pairs(nodes, similarity), "paragraph-pairs")
     groups = components(alike(pairs, nodes, texts, similarity))
-    repeated = nodes.join(groups, "node", "left").filter("component IS NOT NULL OR n > 1").select("node", F.coalesce("component", "node").alias("passage"))
-    placed = saved(found.drop("size", "keys").join(repeated, "node").drop("node"), "repeats")
-    here = F.struct("doc_id", "paragraph", "text_tag")
-    first = placed.groupBy("passage").agg(F.min(here).alias("first"))
-    return placed.join(first, "passage").select(
-        "doc_id", "paragraph", "text_tag", "n_words", here.eqNullSafe(F.col("first")).alias("kept"),
+    repeated = nodes.join(groups, "node", "left").filter("component IS NOT NULL OR n > 1").select("node", "at", F.coalesce("component", "node").alias("passage"))
+    repeated = repeated.join(repeated.groupBy("passage").agg(F.min("at").alias("first")), "passage").select("node", "first")
+    return found.join(saved(repeated, "repeats"), "node").select(
+        "doc_id", "paragraph", "text_tag", "n_words", F.struct("doc_id", "text_tag", "paragraph").eqNullSafe(F.col("first")).alias("kept"),
         F.col("first.doc_id").alias("kept_doc_id"), F.col("first.paragraph").alias("kept_paragraph"),
     )
 

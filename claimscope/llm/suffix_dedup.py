@@ -84,6 +84,7 @@ def repeated_spans(docs: DataFrame, length: int = LENGTH) -> DataFrame:
         for batch in batches:
             for s in slices(batch["text"].tolist(), length):
                 found = pd.DataFrame({"text": s.text, "start": s.start, "windows": s.windows, "first": s.anchor, "second": s.digest})
+                found = found.astype({"first": "Int64", "second": "Int64"})  # keeps every bit beside missing values
                 again = found.duplicated(["first", "second"], keep=False)
                 # Of runs that repeat right here, neighbours are joined and one of each goes on to be compared.
                 here = found[again]
@@ -92,7 +93,7 @@ def repeated_spans(docs: DataFrame, length: int = LENGTH) -> DataFrame:
                 out = pd.concat([found[~found.duplicated(["first", "second"])], here.astype({"windows": "int64"})])
                 own = batch.iloc[out["text"].to_numpy()]
                 out["doc_id"], out["text_tag"] = own["doc_id"].to_numpy(), own["text_tag"].to_numpy()
-                yield out.astype({"first": "Int64", "second": "Int64"})[["doc_id", "text_tag", "start", "windows", "first", "second"]]
+                yield out[["doc_id", "text_tag", "start", "windows", "first", "second"]]
 
     runs = saved(texts.mapInPandas(cut, schema), "runs")
     known = runs.filter("first IS NULL")
@@ -125,10 +126,12 @@ def opened(docs: DataFrame, runs: DataFrame, length: int, most: int) -> DataFram
                         anchor = n - 1 + int(np.argmax(pieces[n - 1 :] == run["first"]))
                     starts = np.unique(np.append(np.arange(anchor % most, n, most), 0))
                     count = np.diff(np.append(starts, n))
-                    shared = np.where(count > 1, length - count + 1, length // 2)
+                    # Where a full short run would begin: its suffixes share the bytes from its last one on.
+                    core = starts - (starts - anchor) % most + most - 1
+                    shared = np.full(len(core), length - most + 1 if most > 1 else length // 2)
                     out.append(pd.DataFrame({
                         "doc_id": doc_id, "text_tag": tag, "start": at + starts, "windows": count,
-                        "first": hashed.runs(starts + count - 1, shared).view(np.int64), "second": hashed.runs(starts, count + length - 1).view(np.int64),
+                        "first": hashed.runs(core, shared).view(np.int64), "second": hashed.runs(starts, count + length - 1).view(np.int64),
                     }))
             if out:
                 yield pd.concat(out)
