@@ -21,6 +21,7 @@ import os
 import uuid
 from collections.abc import Sequence
 
+from pyspark.errors import AnalysisException
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
@@ -62,7 +63,7 @@ PUBLISHED = (
 
 def store_root(spark: SparkSession, feeds_root: str) -> str:
     """The feature store folder of one feed folder, under the session's warehouse."""
-    tag = hashlib.sha1(os.path.abspath(feeds_root).encode()).hexdigest()[:12]
+    tag = hashlib.sha1((feeds_root if ":" in feeds_root else os.path.abspath(feeds_root)).encode()).hexdigest()[:12]
     name = os.path.basename(feeds_root.rstrip("/")) or "feeds"
     return f"{warehouse_root(spark)}/feature_store/{name}-{tag}"
 
@@ -77,7 +78,9 @@ def latest_run(spark: SparkSession, store: str) -> str | None:
     """Folder of the newest finished run, or None when no run has finished."""
     try:
         manifest = spark.read.parquet(f"{store}/manifest")
-    except Exception:
+    except AnalysisException as e:
+        if e.getCondition() != "PATH_NOT_FOUND":
+            raise
         return None
     row = manifest.agg(F.max("run_id").alias("run_id")).first()
     return None if row is None or row["run_id"] is None else f"{store}/runs/{row['run_id']}"
@@ -100,6 +103,12 @@ def _write(m: ClaimsModel, run: str, name: str, df: DataFrame, attr: str | None
     return back
 
 
+def _built(m: ClaimsModel, *layers: str) -> None:
+    """Have the model write these layers now."""
+    for name in layers:
+        getattr(m, name)
+
+
 def build_feature_store(
     spark: SparkSession, feeds_root: str, store: str | None = None, settings: Settings = Settings()
 ) -> str:
@@ -113,42 +122,27 @@ def build_feature_store(
 
     staged_root = f"{run}/staging"
     stage_feeds(spark, feeds_root, staged_root).collect()
-    m = ClaimsModel(spark, staged_root, settings, gates=True)
-    try:
-        _write(m, run, "staging_report", qa.staging_report(load_feeds(spark, staged_root)))
-
-        for attr, name in (("typed_labels", "curated_provider_labels"), ("typed_benes", "curated_beneficiaries"),
-                           ("typed_ip", "curated_inpatient"), ("typed_op", "curated_outpatient")):
-            _write(m, run, name, getattr(m, attr), attr)
-
-        fact = m.fact  # gates: unique curated keys, no claim id in both feeds
-        cur.require_unique_key(fact, "claimid", "claim_fact")
-        # Stored partitioned by claim month (month filters prune whole folders) and sorted by
-        # provider and date within each file; the model keeps reading the 29 fact columns.
-        by_month = fact.withColumn("claim_month", F.trunc("claim_start", "month"))
-        _write(m, run, "claim_fact", by_month, partition_by=("claim_month",), sort_by=("provider", "claim_start"))
-        m.pin("fact", read_table(spark, run, "claim_fact", FACT_COLUMNS))
-
-        _write(m, run, "provider_monthly", m.monthly, "monthly", partition_by=("month_start",), sort_by=("provider",))
-
-        peers = m.peers
-        for attr, name in (("ip_caps", "ip_drg_caps"), ("ip_peers", "ip_drg_peers"), ("ip_stats", "provider_drg_stats"),
-                           ("op_caps", "op_prefix_caps"), ("op_peers", "op_prefix_peers"),
-                           ("op_stats", "provider_op_prefix_stats")):
-            materialize(getattr(peers, attr), run, name)
-            setattr(peers, attr, read_table(spark, run, name))
-        _write(m, run, "peer_iqr", m.fences, "fences")
-        _write(m, run, "provider_peer_norm", m.peer_norm, "peer_norm")
-
-        _write(m, run, "claim_scored", m.scored, "scored", sort_by=("provider",))
-        _write(m, run, "claim_flags", rl.claim_flags(m.scored))
-        _write(m, run, "provider_flags", m.provider_flags, "provider_flags")
-        _write(m, run, "provider_rollups", m.rollups, "rollups", sort_by=("provider", "day"))
-
-        _write(m, run, "features_claim", m.features_claim, "features_claim")
-        _write(m, run, "features_provider", m.features_provider, "features_provider")
-    finally:
-        m.release()
+    m = ClaimsModel(spark, staged_root, settings, gates=True, layers=run)
+    _write(m, run, "staging_report", qa.staging_report(load_feeds(spark, staged_root)))
+    # The key gates run when the curated tables are first read: all four stop the load before anything is derived.
+    _built(m, "labels", "benes", "ip", "op")
+    cur.require_unique_key(m.fact, "claimid", "claim_fact")
+    _built(m, "monthly")
+
+    peers = m.peers
+    for attr, name in (("ip_caps", "ip_drg_caps"), ("ip_peers", "ip_drg_peers"), ("ip_stats", "provider_drg_stats"),
+                       ("op_caps", "op_prefix_caps"), ("op_peers", "op_prefix_peers"),
+                       ("op_stats", "provider_op_prefix_stats")):
+        materialize(getattr(peers, attr), run, name)
+        setattr(peers, attr, read_table(spark, run, name))
+    _write(m, run, "peer_iqr", m.fences, "fences")
+    _write(m, run, "provider_peer_norm", m.peer_norm, "peer_norm")
+
+    _built(m, "claim_flags")
+    _write(m, run, "provider_flags", m.provider_flags, "provider_flags")
+    _write(m, run, "provider_rollups", m.rollups, "rollups", sort_by=("provider", "day"))
+
+    _built(m, "features_claim", "features_provider")
     _record(spark, store, run_id, feeds_root)
     return run
 

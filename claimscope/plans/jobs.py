@@ -75,7 +75,8 @@ def entity_claim_count(spark: SparkSession, root: str) -> DataFrame:
 
 # claim features and rules -----------------------------------------------------
 def claim_features(spark: SparkSession, root: str) -> DataFrame:
-    return fe.claim_features(_m(spark, root).scored)
+    m = _m(spark, root)
+    return m.keep("claim_features", fe.claim_features(m.scored))
 
 
 def exact_duplicates(spark: SparkSession, root: str) -> DataFrame:
@@ -103,7 +104,7 @@ def overcharge(spark: SparkSession, root: str) -> DataFrame:
 
 
 def claim_flags(spark: SparkSession, root: str) -> DataFrame:
-    return rl.claim_flags(_m(spark, root).scored)
+    return _m(spark, root).claim_flags
 
 
 def provider_flags(spark: SparkSession, root: str) -> DataFrame:

@@ -3,22 +3,22 @@
 `ClaimsModel` binds the operators to the feed schemas. Each property is computed
 on first use and reused by later properties, so one job builds the fact, the
 peer tables and the scored claims once. Curated tables pass their key gates
-before anything reads them. Frames that several jobs read are persisted
-(memory, spilling to disk); a lost executor recomputes its part from lineage.
+before anything reads them. Frames that several later frames read are written once as
+Parquet layers and read back (`keep`).
 Published tables are written by `claimscope.plans.build`, which pins each
 written layer (`pin`) so later layers read it from storage.
 """
 
 from __future__ import annotations
 
+from collections.abc import Sequence
 from functools import cached_property
 
-from pyspark import StorageLevel
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from claimscope.config import Settings
-from claimscope.session import ensure_checkpoint_dir
+from claimscope.session import ensure_checkpoint_dir, run_folder
 from claimscope.operators import curate as cur
 from claimscope.operators import fact as fct
 from claimscope.operators import feature_tables as ft
@@ -26,38 +26,28 @@ from claimscope.operators import peers as pr
 from claimscope.operators import rollups as ru
 from claimscope.operators import rules as rl
 from claimscope.sources.feeds import BENEFICIARIES, INPATIENT, LABELS, OUTPATIENT, ROSTER, read_feed
-
-
+from claimscope.sources.tables import materialize, read_table
 
 
 class ClaimsModel:
-    def __init__(self, spark: SparkSession, root: str, settings: Settings = Settings(), gates: bool = True):
+    def __init__(self, spark: SparkSession, root: str, settings: Settings = Settings(), gates: bool = True, layers: str | None = None):
         self.spark = spark
         self.root = root
         self.s = settings
         self.gates = gates
-        self._kept: list[DataFrame] = []
+        self._layers = layers
 
-    def _keep(self, df: DataFrame) -> DataFrame:
-        """Materialise a frame several later frames read, and cut its lineage.
+    def keep(self, name: str, df: DataFrame, partition_by: Sequence[str] = (), sort_by: Sequence[str] = ()) -> DataFrame:
+        """Write layer `name` once as Parquet and return it read back.
 
-        The frame is persisted (memory, spilling to disk) and checkpointed into the
-        session's `spark.checkpoint.dir`: later frames start from the saved copy, so
-        their plans stay shallow (Catalyst does not re-analyse the curation under every
-        step) and a lost executor recomputes from the checkpoint, not from the raw feeds.
+        Later frames scan only the columns and row groups they need, their plans stay shallow, and a lost
+        executor costs no more than the layer in hand. Layers go into the folder `layers`, or else into a
+        new one under the session's shared checkpoint folder.
         """
-        ensure_checkpoint_dir(self.spark)
-        cached = df.persist(StorageLevel.MEMORY_AND_DISK)
-        kept = cached.checkpoint(eager=True)
-        cached.unpersist()
-        self._kept.append(kept)
-        return kept
-
-    def release(self) -> None:
-        """Drop every frame this model persisted, once the work that reads them is done."""
-        for df in self._kept:
-            df.unpersist()
-        self._kept.clear()
+        if self._layers is None:
+            self._layers = run_folder(ensure_checkpoint_dir(self.spark))
+        materialize(df, self._layers, name, partition_by, sort_by)
+        return read_table(self.spark, self._layers, name, df.columns)
 
     def pin(self, name: str, df: DataFrame) -> DataFrame:
         """Use `df` as the frame `name` from now on, e.g. a table just written and read back.
@@ -70,7 +60,7 @@ class ClaimsModel:
 
     # raw feeds -------------------------------------------------------------
     def raw(self, feed: str) -> DataFrame:
-        return read_feed(self.spark, self.root, feed, spread_small=True)
+        return read_feed(self.spark, self.root, feed)
 
     @cached_property
     def raw_labels(self) -> DataFrame:
@@ -95,19 +85,19 @@ class ClaimsModel:
     # curated (typed, deduplicated, before the gates) ------------------------
     @cached_property
     def typed_labels(self) -> DataFrame:
-        return self._keep(cur.curate_provider_labels(self.raw_labels))
+        return self.keep("curated_provider_labels", cur.curate_provider_labels(self.raw_labels))
 
     @cached_property
     def typed_benes(self) -> DataFrame:
-        return self._keep(cur.curate_beneficiaries(self.raw_benes, self.s))
+        return self.keep("curated_beneficiaries", cur.curate_beneficiaries(self.raw_benes, self.s))
 
     @cached_property
     def typed_ip(self) -> DataFrame:
-        return self._keep(cur.curate_inpatient(self.raw_ip, self.s))
+        return self.keep("curated_inpatient", cur.curate_inpatient(self.raw_ip, self.s))
 
     @cached_property
     def typed_op(self) -> DataFrame:
-        return self._keep(cur.curate_outpatient(self.raw_op, self.s))
+        return self.keep("curated_outpatient", cur.curate_outpatient(self.raw_op, self.s))
 
     def _gate(self, df: DataFrame, key: str, table: str) -> DataFrame:
         return cur.require_unique_key(df, key, table) if self.gates else df
@@ -134,7 +124,10 @@ class ClaimsModel:
         ip, op = self.ip, self.op
         if self.gates:
             fct.require_disjoint_feeds(ip, op)
-        return fct.claim_fact(ip, op)
+        fact = fct.claim_fact(ip, op)
+        # By claim month, so that month filters prune whole folders, and by provider and date within each file.
+        by_month = fact.withColumn("claim_month", F.trunc("claim_start", "month"))
+        return self.keep("claim_fact", by_month, ("claim_month",), ("provider", "claim_start")).select(*fact.columns)
 
     @cached_property
     def claim_with_dims(self) -> DataFrame:
@@ -156,7 +149,7 @@ class ClaimsModel:
     # claims ------------------------------------------------------------------
     @cached_property
     def scored(self) -> DataFrame:
-        return self._keep(rl.score_claims(self.fact, self.peers, self.fences, self.s))
+        return self.keep("claim_scored", rl.score_claims(self.fact, self.peers, self.fences, self.s), sort_by=("provider",))
 
     @cached_property
     def provider_flags(self) -> DataFrame:
@@ -164,7 +157,11 @@ class ClaimsModel:
 
     @cached_property
     def features_claim(self) -> DataFrame:
-        return ft.features_claim(self.scored, self.labels, self.s)
+        return self.keep("features_claim", ft.features_claim(self.scored, self.labels, self.s))
+
+    @cached_property
+    def claim_flags(self) -> DataFrame:
+        return self.keep("claim_flags", rl.claim_flags(self.scored))
 
     # rollups -----------------------------------------------------------------
     @cached_property
@@ -173,7 +170,7 @@ class ClaimsModel:
 
     @cached_property
     def monthly(self) -> DataFrame:
-        return ru.provider_monthly(self.fact)
+        return self.keep("provider_monthly", ru.provider_monthly(self.fact), ("month_start",), ("provider",))
 
     @cached_property
     def daily(self) -> DataFrame:
@@ -190,7 +187,7 @@ class ClaimsModel:
     # provider table ------------------------------------------------------------
     @cached_property
     def features_provider(self) -> DataFrame:
-        return self._keep(ft.features_provider(self.provider_flags, self.rollups_latest, self.peer_norm, self.labels, self.s))
+        return self.keep("features_provider", ft.features_provider(self.provider_flags, self.rollups_latest, self.peer_norm, self.labels, self.s))
 
     @cached_property
     def providers_with_ratio(self) -> DataFrame:

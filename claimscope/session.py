@@ -7,7 +7,6 @@ here only when the session has none, as in local tests.
 
 from __future__ import annotations
 
-import os
 import uuid
 
 from pyspark.sql import SparkSession
@@ -59,4 +58,4 @@ def warehouse_root(spark: SparkSession, layer_root: str | None = None) -> str:
 
 def run_folder(root: str) -> str:
     """A fresh sub-folder name for one run under `root`."""
-    return os.path.join(root, uuid.uuid4().hex)
+    return f"{root.rstrip('/')}/{uuid.uuid4().hex}"

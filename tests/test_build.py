@@ -1,6 +1,7 @@
 import os
 import shutil
 
+import pyarrow as pa
 import pyarrow.compute as pc
 import pyarrow.parquet as pq
 import pytest
@@ -42,7 +43,7 @@ def test_build_stops_on_claim_id_in_both_feeds(spark, data_dir, scratch_dir):
     feeds = os.path.join(scratch_dir, "feeds")
     os.makedirs(feeds)
     for f in FEEDS:
-        shutil.copy(os.path.join(src, f"{f}.parquet"), feeds)
+        shutil.copyfile(os.path.join(src, f"{f}.parquet"), os.path.join(feeds, f"{f}.parquet"))
     ip_id = pq.read_table(os.path.join(src, "inpatient_claims.parquet")).column("claimid")[0].as_py()
     op = pq.read_table(os.path.join(src, "outpatient_claims.parquet"))
     ids = op.column("claimid").to_pylist()
@@ -58,3 +59,21 @@ def test_build_stops_on_claim_id_in_both_feeds(spark, data_dir, scratch_dir):
     assert len(runs) == 1
     assert not os.path.exists(os.path.join(store, "runs", runs[0], "features_provider"))
     assert os.path.exists(os.path.join(store, "runs", runs[0], "staging_report"))
+
+
+@pytest.mark.parametrize("feed, key, other", [
+    ("provider_fraud_labels", "provider", "potential_fraud"), ("beneficiaries", "beneid", "county"),
+    ("inpatient_claims", "claimid", "deductibleamtpaid"), ("outpatient_claims", "claimid", "deductibleamtpaid"),
+])
+def test_build_stops_on_a_repeated_or_missing_key(spark, data_dir, scratch_dir, feed, key, other):
+    for name in FEEDS:
+        shutil.copyfile(os.path.join(data_dir, "sf0.001", f"{name}.parquet"), os.path.join(scratch_dir, f"{name}.parquet"))
+    table = pq.read_table(os.path.join(scratch_dir, f"{feed}.parquet"))
+    first = table.slice(0, 1).to_pylist()[0]
+    for value in (first[key], None):  # made up for the test: a second row of one id, then a row without an id
+        row = first | {key: value, other: "Yes" if first[other] == "No" else "No" if feed.startswith("provider") else "7"}
+        pq.write_table(pa.concat_tables([table, pa.Table.from_pylist([row], table.schema)]), os.path.join(scratch_dir, f"{feed}.parquet"))
+        store = os.path.join(scratch_dir, f"store-{value}".strip())
+        with pytest.raises(LoadStopped):
+            build.build_feature_store(spark, scratch_dir, store)
+        assert build.latest_run(spark, store) is None
