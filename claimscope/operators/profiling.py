@@ -285,7 +285,7 @@ def provider_label_summary(providers: DataFrame) -> DataFrame:
     """Per fraud label (1, 0, or NULL for unlabelled providers) and provider metric: providers in
     the group, how many have a value, and the mean and median of the metric.
 
-    The comparison between labelled groups that the exploratory analysis draws, as one table.
+    Labelled, clean and unlabelled providers side by side, as one table.
     Metrics are melted to long form, so one aggregate (combined map-side) serves all of them;
     the medians come from the exact value-count quantiles.
     """
