@@ -22,3 +22,15 @@ def join_null_safe(left: DataFrame, right: DataFrame, keys: list[str], how: str
         for k in keys:
             out = out.withColumn(k, F.coalesce(F.col(k), F.col(f"_r_{k}")))
     return out.drop(*[f"_r_{k}" for k in keys])
+
+
+#: A table of so many short rows takes some tens of megabytes in memory.
+SMALL_ROWS = 200_000
+
+
+def broadcast_if_small(df: DataFrame, most: int = SMALL_ROWS) -> DataFrame:
+    """Mark `df` for a broadcast join when it has at most `most` rows; counting stops there.
+
+    A larger table is joined by shuffle, where adaptive execution splits hot keys.
+    """
+    return F.broadcast(df) if df.limit(most + 1).count() <= most else df

@@ -1,7 +1,7 @@
 """Per-claim features: code counts, diagnosis prefix, calendar, length of stay and amount flags.
 
 All of them are row-local expressions on the fact (no shuffle); the duplicate
-signals come from `duplicates` and are attached by the caller.
+signals come from `duplicates` and are attached by `featured_claims`.
 """
 
 from __future__ import annotations
@@ -14,6 +14,7 @@ from claimscope.config import Settings
 from claimscope.operators import claims_sql
 from claimscope.functions.cleaning import non_null_count
 from claimscope.operators.curate import DX, PX
+from claimscope.operators.duplicates import attach_duplicate_signals, duplicate_signals
 
 CLAIM_FEATURE_COLUMNS = [
     "claimid", "claim_type", "provider", "beneid", "claim_start", "claim_end", "reimb_amt", "deductible_paid",
@@ -54,6 +55,11 @@ def with_claim_features(fact: DataFrame, s: Settings = Settings()) -> DataFrame:
     })
 
 
+def featured_claims(fact: DataFrame, s: Settings = Settings()) -> DataFrame:
+    """Every fact row with its claim features and duplicate signals."""
+    return attach_duplicate_signals(with_claim_features(fact, s), duplicate_signals(fact, s.near_days, s.near_tolerance))
+
+
 def claim_feature_exprs() -> list[Column]:
     """The 22 claim feature columns of a frame carrying features and duplicate signals."""
     return [

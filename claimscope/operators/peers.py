@@ -6,10 +6,8 @@ amount per peer key), peer statistics of the capped amount and of any uncapped
 measures, and provider-within-peer statistics with z-scores.
 
 Peer tables have one row per peer key, so their size follows the number of
-codes, not claims. They join without a broadcast hint: adaptive execution
-measures them after their shuffle and turns the join into a broadcast when they
-are below `spark.sql.adaptive.autoBroadcastJoinThreshold`, keeping the shuffle
-join (with skew splitting) otherwise. Provider statistics
+codes, not claims. They are broadcast after their rows have been counted, and
+joined by shuffle (with skew splitting) when there are too many. Provider statistics
 aggregate with map-side combining, so a provider holding a large share of the
 claims costs no more than its share of the scan.
 """
@@ -17,6 +15,8 @@ claims costs no more than its share of the scan.
 from __future__ import annotations
 
 import datetime as dt
+from collections.abc import Callable
+from functools import cached_property
 
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
@@ -24,6 +24,7 @@ from pyspark.sql.types import LongType
 
 from claimscope.config import Settings
 from claimscope.operators import claims_sql
+from claimscope.functions.joins import broadcast_if_small
 from claimscope.functions.stats import quantiles
 from claimscope.operators.features import dx_prefix, los_days
 
@@ -68,8 +69,7 @@ def peer_caps(eligible: DataFrame, claim_type: str, key_name: str, q: float) ->
 
 def _capped(eligible: DataFrame, claim_type: str, key_name: str, caps: DataFrame, s: Settings) -> DataFrame:
     rows = eligible.where(F.col("claim_type") == claim_type).withColumnRenamed("peer_key", key_name)
-    caps_b = caps
-    return rows.join(caps_b, key_name, "inner").withColumn("capped", F.least(F.col("amount"), F.col("p99")))
+    return rows.join(broadcast_if_small(caps), key_name, "inner").withColumn("capped", F.least(F.col("amount"), F.col("p99")))
 
 
 def peer_stats(eligible: DataFrame, claim_type: str, key_name: str, caps: DataFrame, with_los: bool, s: Settings) -> DataFrame:
@@ -113,18 +113,39 @@ def provider_peer_stats(
 
 
 class PeerTables:
-    """The six peer tables of one fact, computed once and shared."""
+    """The six peer tables of one fact, each computed when first read."""
 
-    def __init__(self, fact: DataFrame, s: Settings = Settings(), as_of: dt.date | None = None):
+    def __init__(self, fact: DataFrame, s: Settings = Settings(), as_of: dt.date | None = None,
+                 keep: Callable[[str, DataFrame], DataFrame] = lambda _, df: df):
+        """`keep(name, table)` may write the tables that others build on and return them read back."""
         self.s = s
+        self.keep = keep
         self.as_of = as_of if as_of is not None else latest_claim_date(fact)
         self.eligible = eligible_claims(fact, self.as_of, s)
-        self.ip_caps = peer_caps(self.eligible, "IP", "drg", s.cap_quantile)
-        self.op_caps = peer_caps(self.eligible, "OP", "dx_prefix", s.cap_quantile)
-        self.ip_peers = peer_stats(self.eligible, "IP", "drg", self.ip_caps, True, s)
-        self.op_peers = peer_stats(self.eligible, "OP", "dx_prefix", self.op_caps, False, s)
-        self.ip_stats = provider_peer_stats(self.eligible, "IP", "drg", self.ip_caps, self.ip_peers, True, s)
-        self.op_stats = provider_peer_stats(self.eligible, "OP", "dx_prefix", self.op_caps, self.op_peers, False, s)
+
+    @cached_property
+    def ip_caps(self) -> DataFrame:
+        return self.keep("ip_drg_caps", peer_caps(self.eligible, "IP", "drg", self.s.cap_quantile))
+
+    @cached_property
+    def op_caps(self) -> DataFrame:
+        return self.keep("op_prefix_caps", peer_caps(self.eligible, "OP", "dx_prefix", self.s.cap_quantile))
+
+    @cached_property
+    def ip_peers(self) -> DataFrame:
+        return self.keep("ip_drg_peers", peer_stats(self.eligible, "IP", "drg", self.ip_caps, True, self.s))
+
+    @cached_property
+    def op_peers(self) -> DataFrame:
+        return self.keep("op_prefix_peers", peer_stats(self.eligible, "OP", "dx_prefix", self.op_caps, False, self.s))
+
+    @cached_property
+    def ip_stats(self) -> DataFrame:
+        return provider_peer_stats(self.eligible, "IP", "drg", self.ip_caps, self.ip_peers, True, self.s)
+
+    @cached_property
+    def op_stats(self) -> DataFrame:
+        return provider_peer_stats(self.eligible, "OP", "dx_prefix", self.op_caps, self.op_peers, False, self.s)
 
 
 def provider_peer_norm_ip(ip_stats: DataFrame, zero_z: float = 1e-12) -> DataFrame:

@@ -1,9 +1,8 @@
 """Claim rules: peer z-scores, upcoding, overcharge fences, and their per-claim and per-provider roll-up.
 
 All claim-level outputs are columns of one frame (`score_claims`) built from the
-fact with one shuffle join for the duplicate signals and joins to the small
-per-peer-key tables (made broadcasts at run time by adaptive execution, after
-measuring them), instead of one table per rule joined back on claim id.
+fact with one shuffle join for the duplicate signals and joins to the
+per-peer-key tables (broadcast after counting their rows), instead of one table per rule joined back on claim id.
 """
 
 from __future__ import annotations
@@ -14,9 +13,9 @@ from pyspark.sql.types import IntegerType, LongType
 
 from claimscope.config import Settings
 from claimscope.operators import claims_sql
+from claimscope.functions.joins import broadcast_if_small
 from claimscope.functions.stats import quantile_columns
-from claimscope.operators.duplicates import attach_duplicate_signals, duplicate_signals
-from claimscope.operators.features import dx_prefix, with_claim_features
+from claimscope.operators.features import dx_prefix
 from claimscope.operators.peers import PeerTables
 
 FLAG_COLUMNS = [
@@ -44,9 +43,8 @@ def _capped_z(value: Column, mean: str, sd: str, cap: float | None, guard: Colum
     return F.when(z.isNotNull(), F.least(z, F.lit(float(cap))))
 
 
-def score_claims(fact: DataFrame, peers: PeerTables, fences: DataFrame, s: Settings = Settings()) -> DataFrame:
-    """Every fact row with claim features, duplicate signals, claim z-scores and the rule flags."""
-    x = attach_duplicate_signals(with_claim_features(fact, s), duplicate_signals(fact, s.near_days, s.near_tolerance))
+def score_claims(featured: DataFrame, peers: PeerTables, fences: DataFrame, s: Settings = Settings()) -> DataFrame:
+    """Claims with features and duplicate signals, plus claim z-scores and the rule flags."""
     ip_peers = peers.ip_peers.select(
         F.col("drg").alias("_ip_key"), F.col("mean_reimb").alias("_ip_mean"), F.col("sd_reimb").alias("_ip_sd"),
         F.col("mean_los").alias("_ip_mean_los"), F.col("sd_los").alias("_ip_sd_los"),
@@ -59,10 +57,10 @@ def score_claims(fact: DataFrame, peers: PeerTables, fences: DataFrame, s: Setti
     )
     is_ip = F.col("claim_type") == "IP"
     is_op = F.col("claim_type") == "OP"
-    x = x.join(ip_peers, is_ip & (F.col("drg") == F.col("_ip_key")), "left")
-    x = x.join(op_peers, is_op & (F.col("primary_dx_prefix") == F.col("_op_key")), "left")
+    x = featured.join(broadcast_if_small(ip_peers), is_ip & (F.col("drg") == F.col("_ip_key")), "left")
+    x = x.join(broadcast_if_small(op_peers), is_op & (F.col("primary_dx_prefix") == F.col("_op_key")), "left")
     x = x.withColumns({"_pk": peer_key()})
-    x = x.join(bounds, (F.col("claim_type") == F.col("_f_type")) & (F.col("_pk") == F.col("_f_key")), "left")
+    x = x.join(broadcast_if_small(bounds), (F.col("claim_type") == F.col("_f_type")) & (F.col("_pk") == F.col("_f_key")), "left")
 
     amt = F.col("reimb_amt").cast("double")
     has_amt = amt.isNotNull()

@@ -33,7 +33,7 @@ from claimscope.operators.fact import FACT_COLUMNS
 from claimscope.plans.model import ClaimsModel
 from claimscope.session import warehouse_root
 from claimscope.sources.feeds import load_feeds
-from claimscope.sources.tables import materialize, read_table, stage_feeds, table_inventory
+from claimscope.sources.tables import materialize, read_table, stage_csv_feeds, stage_feeds, table_inventory
 
 # Tables a finished build publishes, in the order they are written.
 PUBLISHED = (
@@ -74,10 +74,12 @@ def new_run(store: str) -> tuple[str, str]:
     return run_id, f"{store}/runs/{run_id}"
 
 
-def latest_run(spark: SparkSession, store: str) -> str | None:
-    """Folder of the newest finished run, or None when no run has finished."""
+def latest_run(spark: SparkSession, store: str, kind: str = "manifest") -> str | None:
+    """Folder of the newest finished run, or None when no run has finished.
+
+    `kind` is the list of runs to look in: `manifest` for whole builds, `staged` for runs that only loaded feeds."""
     try:
-        manifest = spark.read.parquet(f"{store}/manifest")
+        manifest = spark.read.parquet(f"{store}/{kind}")
     except AnalysisException as e:
         if e.getCondition() != "PATH_NOT_FOUND":
             raise
@@ -86,12 +88,12 @@ def latest_run(spark: SparkSession, store: str) -> str | None:
     return None if row is None or row["run_id"] is None else f"{store}/runs/{row['run_id']}"
 
 
-def _record(spark: SparkSession, store: str, run_id: str, feeds_root: str) -> None:
+def _record(spark: SparkSession, store: str, run_id: str, feeds_root: str, kind: str = "manifest") -> None:
     done = spark.createDataFrame(
         [(run_id, feeds_root, dt.datetime.now(dt.timezone.utc).replace(tzinfo=None))],
         "run_id string, feeds_root string, finished_at timestamp",
     )
-    done.coalesce(1).write.mode("append").parquet(f"{store}/manifest")
+    done.coalesce(1).write.mode("append").parquet(f"{store}/{kind}")
 
 
 def _write(m: ClaimsModel, run: str, name: str, df: DataFrame, attr: str | None = None,
@@ -130,12 +132,9 @@ def build_feature_store(
     _built(m, "monthly")
 
     peers = m.peers
-    for attr, name in (("ip_caps", "ip_drg_caps"), ("ip_peers", "ip_drg_peers"), ("ip_stats", "provider_drg_stats"),
-                       ("op_caps", "op_prefix_caps"), ("op_peers", "op_prefix_peers"),
-                       ("op_stats", "provider_op_prefix_stats")):
-        materialize(getattr(peers, attr), run, name)
-        setattr(peers, attr, read_table(spark, run, name))
-    _write(m, run, "peer_iqr", m.fences, "fences")
+    peers.ip_stats = _write(m, run, "provider_drg_stats", peers.ip_stats)
+    peers.op_stats = _write(m, run, "provider_op_prefix_stats", peers.op_stats)
+    _built(m, "fences")
     _write(m, run, "provider_peer_norm", m.peer_norm, "peer_norm")
 
     _built(m, "claim_flags")
@@ -154,9 +153,22 @@ def feature_store_build(spark: SparkSession, feeds_root: str) -> DataFrame:
 
 
 def stage_only(spark: SparkSession, feeds_root: str) -> DataFrame:
-    """Stage the raw feeds into a new run folder of the store; one report row per feed."""
-    _, run = new_run(store_root(spark, feeds_root))
-    return stage_feeds(spark, feeds_root, f"{run}/staging")
+    """Stage the raw feeds in place of the last ones staged; one report row per feed.
+
+    Readers find them in `staging` under `latest_run(spark, store, "staged")`."""
+    store = store_root(spark, feeds_root)
+    run_id, run = new_run(store)
+    report = stage_feeds(spark, feeds_root, f"{run}/staging")
+    _record(spark, store, run_id, feeds_root, "staged")
+    return report
+
+
+def stage_csv_only(spark: SparkSession, files: dict[str, str], store: str) -> DataFrame:
+    """Stage feeds delivered as CSV (`files`: feed -> path) in place of the last ones staged, and profile every field."""
+    run_id, run = new_run(store)
+    report = stage_csv_feeds(spark, files, f"{run}/staging")
+    _record(spark, store, run_id, ", ".join(files.values()), "staged")
+    return report
 
 
 def published_inventory(spark: SparkSession, feeds_root: str, names: Sequence[str] = PUBLISHED) -> DataFrame:

@@ -7,7 +7,11 @@ entry points a scheduler or notebook calls; each builds what it needs through
 
 from __future__ import annotations
 
+import datetime as dt
+import re
+
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 
 from claimscope.operators import correlation as co
 from claimscope.operators import curate as cur
@@ -15,7 +19,10 @@ from claimscope.operators import duplicates as dup
 from claimscope.operators import fact as fct
 from claimscope.operators import feature_tables as ft
 from claimscope.operators import features as fe
+from claimscope.operators import fraud_model as fm
+from claimscope.operators import patients as pa
 from claimscope.operators import peers as pr
+from claimscope.operators import physicians as ph
 from claimscope.operators import profiling as pf
 from claimscope.operators import quality as qa
 from claimscope.operators import rollups as ru
@@ -23,6 +30,7 @@ from claimscope.operators import rules as rl
 from claimscope.plans import build
 from claimscope.plans.model import ClaimsModel
 from claimscope.sources.feeds import BENEFICIARIES, LABELS, load_feeds
+from claimscope.sources.tables import publish_views
 
 
 def _m(spark: SparkSession, root: str, gates: bool = False) -> ClaimsModel:
@@ -76,15 +84,15 @@ def entity_claim_count(spark: SparkSession, root: str) -> DataFrame:
 # claim features and rules -----------------------------------------------------
 def claim_features(spark: SparkSession, root: str) -> DataFrame:
     m = _m(spark, root)
-    return m.keep("claim_features", fe.claim_features(m.scored))
+    return m.keep("claim_features", fe.claim_features(m.featured))
 
 
 def exact_duplicates(spark: SparkSession, root: str) -> DataFrame:
-    return dup.exact_duplicates(rl.claim_flags(_m(spark, root).scored))
+    return dup.exact_duplicates(_m(spark, root).featured)
 
 
 def near_duplicates(spark: SparkSession, root: str) -> DataFrame:
-    return dup.near_duplicates(rl.claim_flags(_m(spark, root).scored))
+    return dup.near_duplicates(_m(spark, root).featured)
 
 
 def claim_z(spark: SparkSession, root: str) -> DataFrame:
@@ -302,12 +310,12 @@ def mad_outliers(spark: SparkSession, root: str) -> DataFrame:
 
 
 def los_distribution(spark: SparkSession, root: str) -> DataFrame:
-    return pf.los_distribution(fe.claim_features(_m(spark, root).scored))
+    return pf.los_distribution(fe.with_claim_features(_m(spark, root).fact))
 
 
 def los_sanity(spark: SparkSession, root: str) -> DataFrame:
     m = _m(spark, root)
-    return pf.los_sanity(fe.claim_features(m.scored), m.fact)
+    return pf.los_sanity(fe.with_claim_features(m.fact), m.fact)
 
 
 def _profile_long(m: ClaimsModel) -> DataFrame:
@@ -427,3 +435,85 @@ def stage_feeds(spark: SparkSession, root: str) -> DataFrame:
 
 def table_inventory(spark: SparkSession, root: str) -> DataFrame:
     return build.published_inventory(spark, root)
+
+
+# patients, physicians and fraud scores --------------------------------------------
+def beneficiary_profile(spark: SparkSession, root: str) -> DataFrame:
+    """Patient mix per provider; the profile of every beneficiary is written as a table of its own."""
+    m = _m(spark, root)
+    return pa.provider_patient_mix(m.fact, m.keep("beneficiary_profile", pa.beneficiary_profile(m.benes)))
+
+
+def claim_conflicts(spark: SparkSession, root: str) -> DataFrame:
+    m = _m(spark, root)
+    return pa.claim_conflicts(m.fact, m.benes)
+
+
+def hospital_episodes(spark: SparkSession, root: str) -> DataFrame:
+    return pa.hospital_episodes(_m(spark, root).fact)
+
+
+def physician_network(spark: SparkSession, root: str) -> DataFrame:
+    m = _m(spark, root)
+    return ph.physician_network(m.raw_ip, m.raw_op)
+
+
+def holdout_fraud_scores(spark: SparkSession, root: str) -> DataFrame:
+    """Fraud probability of every roster provider; the fitted model is written as table `fraud_model`."""
+    m = _m(spark, root)
+    model = m.keep("fraud_model", fm.fit(m.features_provider, m.roster))
+    return fm.score(ft.holdout_features(m.roster, m.features_provider), model)
+
+
+# later claims and SQL over the layers ---------------------------------------------
+def monthly_refresh(spark: SparkSession, root: str, cutoff: dt.datetime = dt.datetime(2017, 1, 1, tzinfo=dt.timezone.utc)) -> DataFrame:
+    """Refresh the monthly rollup of the claims loaded before `cutoff` with those loaded since; the rows that changed.
+
+    Only the provider months that the later claims touch are computed again. The refreshed rollup is written as
+    table `provider_monthly_refreshed` beside the stored one.
+    """
+    earlier, later = _m(spark, root), _m(spark, root)
+    before = F.coalesce(F.col("loaded_at") < F.lit(cutoff), F.lit(False))
+    for m, loaded in ((earlier, before), (later, ~before)):
+        m.pin("raw_ip", m.raw_ip.where(loaded))
+        m.pin("raw_op", m.raw_op.where(loaded))
+    again = earlier.keep("provider_monthly_again", ru.touched_months(earlier.fact, later.fact))
+    earlier.keep("provider_monthly_refreshed", ru.refreshed_months(earlier.monthly, again), ("month_start",), ("provider",))
+    return ru.changed_months(earlier.monthly, again)
+
+
+LAYERS = {
+    "provider_fraud_labels": lambda m: m.raw_labels,
+    "beneficiaries": lambda m: m.raw_benes,
+    "inpatient_claims": lambda m: m.raw_ip,
+    "outpatient_claims": lambda m: m.raw_op,
+    "curate_provider_labels": lambda m: m.labels,
+    "curate_beneficiaries": lambda m: m.benes,
+    "curate_inpatient": lambda m: m.ip,
+    "curate_outpatient": lambda m: m.op,
+    "claim_fact": lambda m: m.fact,
+    "claim_with_dims": lambda m: m.claim_with_dims,
+    "provider_monthly": lambda m: m.monthly,
+    "provider_mom_growth": lambda m: ru.provider_mom_growth(m.monthly),
+    "provider_peer_norm_ip": lambda m: pr.provider_peer_norm_ip(m.peers.ip_stats),
+    "provider_peer_norm": lambda m: m.peer_norm,
+    "features_claim": lambda m: m.features_claim,
+    "features_provider": lambda m: m.features_provider,
+}
+MONEY_BY_LABEL_SQL = """
+SELECT potential_fraud, claim_type, count(DISTINCT provider) AS providers, count(DISTINCT beneid) AS beneficiaries,
+       count(*) AS claims, CAST(sum(reimb_amt) AS DECIMAL(22, 2)) AS reimb_sum
+FROM claim_with_dims
+GROUP BY potential_fraud, claim_type
+"""
+
+
+def published_views(spark: SparkSession, root: str, query: str = MONEY_BY_LABEL_SQL) -> DataFrame:
+    """Answer SQL text over the names in `LAYERS`, by default the money at stake per fraud label.
+
+    Every name can be used; those that the text mentions are computed and registered as temporary views.
+    """
+    m = _m(spark, root)
+    words = set(re.findall(r"\w+", query.lower()))
+    publish_views(spark, {name: layer(m) for name, layer in LAYERS.items() if name in words})
+    return spark.sql(query)

@@ -22,6 +22,7 @@ from claimscope.session import ensure_checkpoint_dir, run_folder
 from claimscope.operators import curate as cur
 from claimscope.operators import fact as fct
 from claimscope.operators import feature_tables as ft
+from claimscope.operators import features as fe
 from claimscope.operators import peers as pr
 from claimscope.operators import rollups as ru
 from claimscope.operators import rules as rl
@@ -136,20 +137,25 @@ class ClaimsModel:
     # peers -------------------------------------------------------------------
     @cached_property
     def peers(self) -> pr.PeerTables:
-        return pr.PeerTables(self.fact, self.s)
+        return pr.PeerTables(self.fact, self.s, keep=self.keep)
 
     @cached_property
     def fences(self) -> DataFrame:
-        return rl.peer_iqr(self.fact)
+        return self.keep("peer_iqr", rl.peer_iqr(self.fact))
 
     @cached_property
     def peer_norm(self) -> DataFrame:
         return pr.provider_peer_norm(self.peers.ip_stats, self.peers.op_stats)
 
     # claims ------------------------------------------------------------------
+    @cached_property
+    def featured(self) -> DataFrame:
+        """The fact with claim features and duplicate signals; needs no peer tables."""
+        return fe.featured_claims(self.fact, self.s)
+
     @cached_property
     def scored(self) -> DataFrame:
-        return self.keep("claim_scored", rl.score_claims(self.fact, self.peers, self.fences, self.s), sort_by=("provider",))
+        return self.keep("claim_scored", rl.score_claims(self.featured, self.peers, self.fences, self.s), sort_by=("provider",))
 
     @cached_property
     def provider_flags(self) -> DataFrame:

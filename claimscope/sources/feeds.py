@@ -73,26 +73,25 @@ def read_feed(spark: SparkSession, root: str, feed: str) -> DataFrame:
     return df.select(*[F.col(f.name).cast(f.dataType) for f in feed_schema(feed, lineage=feed != ROSTER)])
 
 
+#: Stands for an unquoted empty field while a CSV file is parsed; no text holds it.
+NO_VALUE = "\x00no value\x00"
+
+
 def read_feed_csv(spark: SparkSession, path: str, feed: str) -> DataFrame:
-    """A raw feed delivered as CSV with a header; columns are matched by position.
+    """A raw feed delivered as CSV with a header, stamped with file name and load time.
 
-    An unquoted empty field becomes NULL and a quoted "" stays empty text, so the
-    audit can tell the two apart.
+    Columns are matched by position and values taken as they are. An unquoted empty field becomes NULL and a
+    quoted "" stays empty text, so the audit can tell the two apart. Quotes inside a value are doubled. Values may
+    hold line breaks, so one task reads a whole file: large feeds should come as many files in one folder.
     """
-    schema = feed_schema(feed, lineage=False)
     df = (
-        spark.read.schema(schema)
-        .option("header", True)
-        .option("nullValue", None)
-        .option("emptyValue", "")
-        .option("mode", "FAILFAST")
+        spark.read.schema(feed_schema(feed, lineage=False))
+        .options(header=True, multiLine=True, quote='"', escape='"', nullValue=NO_VALUE, emptyValue="", mode="FAILFAST")
         .csv(path)
     )
     if feed == ROSTER:
         return df
-    return df.withColumn("load_file_name", F.lit(None).cast(StringType())).withColumn(
-        "loaded_at", F.lit(None).cast(TimestampType())
-    )
+    return df.select("*", F.col("_metadata.file_name").alias("load_file_name"), F.current_timestamp().alias("loaded_at"))
 
 
 def load_feeds(spark: SparkSession, root: str) -> dict[str, DataFrame]:

@@ -3,12 +3,13 @@
 from __future__ import annotations
 
 from collections.abc import Iterable, Sequence
+from functools import reduce
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.types import BooleanType, LongType, StringType, StructField, StructType
 
-from claimscope.sources.feeds import FEEDS, feed_path, feed_schema
+from claimscope.sources.feeds import FEED_FIELDS, FEEDS, feed_path, feed_schema, read_feed_csv
 
 
 def table_path(root: str, name: str) -> str:
@@ -143,3 +144,26 @@ def stage_feeds(spark: SparkSession, feeds_root: str, out_root: str) -> DataFram
     for r in rows[1:]:
         out = out.unionByName(r)
     return out
+
+
+def text_profile(df: DataFrame, feed: str, fields: Sequence[str]) -> DataFrame:
+    """Per text field of a staged feed: rows, NULLs, empty values and code points, in one pass."""
+    def measured(c: str):
+        return F.struct(
+            F.lit(feed).alias("feed"), F.lit(c).alias("column"), F.count(F.lit(1)).alias("rows"), F.count_if(F.col(c).isNull()).alias("nulls"),
+            F.count_if(F.col(c) == "").alias("empties"), F.coalesce(F.sum(F.char_length(c).cast(LongType())), F.lit(0).cast(LongType())).alias("characters"),
+        )
+
+    return df.agg(F.array(*[measured(c) for c in fields]).alias("found")).select(F.inline("found"))
+
+
+def stage_csv_feeds(spark: SparkSession, files: dict[str, str], out_root: str) -> DataFrame:
+    """Load feeds from CSV into all-text staging tables with file name and load time; one report row per field.
+
+    Tables land in `out_root`, a new folder, in the layout of `stage_feeds`.
+    """
+    parts = []
+    for feed, path in files.items():
+        materialize(read_feed_csv(spark, path, feed), out_root, f"{feed}.parquet")
+        parts.append(text_profile(read_table(spark, out_root, f"{feed}.parquet"), feed, FEED_FIELDS[feed]))
+    return reduce(DataFrame.unionByName, parts)
