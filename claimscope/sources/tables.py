@@ -147,14 +147,14 @@ def stage_feeds(spark: SparkSession, feeds_root: str, out_root: str) -> DataFram
 
 
 def text_profile(df: DataFrame, feed: str, fields: Sequence[str]) -> DataFrame:
-    """Per text field of a staged feed: rows, NULLs, empty values and code points, in one pass."""
-    def measured(c: str):
-        return F.struct(
-            F.lit(feed).alias("feed"), F.lit(c).alias("column"), F.count(F.lit(1)).alias("rows"), F.count_if(F.col(c).isNull()).alias("nulls"),
-            F.count_if(F.col(c) == "").alias("empties"), F.coalesce(F.sum(F.char_length(c).cast(LongType())), F.lit(0).cast(LongType())).alias("characters"),
-        )
-
-    return df.agg(F.array(*[measured(c) for c in fields]).alias("found")).select(F.inline("found"))
+    """Per text field of a staged feed: rows, NULLs, empty values and code points, in one pass; all 0 for an empty feed."""
+    found = df.select(*fields).unpivot([], list(fields), "column", "value").groupBy("column").agg(
+        F.count(F.lit(1)).alias("rows"), F.count_if(F.col("value").isNull()).alias("nulls"),
+        F.count_if(F.col("value") == "").alias("empties"), F.sum(F.char_length("value").cast(LongType())).alias("characters"),
+    )
+    names = df.sparkSession.range(1).select(F.explode(F.array(*[F.lit(c) for c in fields])).alias("column"))
+    counts = [F.coalesce(c, F.lit(0).cast(LongType())).alias(c) for c in ("rows", "nulls", "empties", "characters")]
+    return names.join(found, "column", "left").select(F.lit(feed).alias("feed"), "column", *counts)
 
 
 def stage_csv_feeds(spark: SparkSession, files: dict[str, str], out_root: str) -> DataFrame:
