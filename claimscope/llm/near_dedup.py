@@ -16,8 +16,7 @@ import pandas as pd
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from claimscope.llm.banding import candidate_pairs
-from claimscope.llm.components import components
+from claimscope.llm.banding import linked_groups
 from claimscope.llm.shingles import WordHashes, aligned_similarity, labelled, shingles
 from claimscope.llm.tables import saved
 
@@ -65,28 +64,17 @@ def near_duplicates(docs: DataFrame, similarity: float = 0.8) -> DataFrame:
         F.min(F.struct("doc_id", "size", "keys")).alias("own"), F.count(F.lit(1)).alias("copies"),
     )
     texts = saved(texts.select("digest", F.col("own.doc_id").alias("node"), "own.size", "own.keys", "copies"), "texts")
-    pairs = saved(candidate_pairs(texts, similarity), "pairs")
-    found = components(similar(pairs, docs, similarity))
-    groups = texts.join(found, "node", "left").select("digest", F.coalesce("component", "node").alias("class_id"))
-    return sketched.select("doc_id", "digest").join(groups, "digest", "left").select("doc_id", F.coalesce("class_id", "doc_id").alias("class_id"))
+    hashes = WordHashes()
 
+    def held(nodes: DataFrame) -> DataFrame:
+        return saved(docs.select(F.col("doc_id").alias("node"), "text").filter("text IS NOT NULL").join(nodes, "node"), "compared")
 
-def similar(pairs: DataFrame, docs: DataFrame, similarity: float) -> DataFrame:
-    """The pairs (a, b) whose texts align with at least `similarity`."""
-    def verify(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
-        hashes = WordHashes()
-        for batch in batches:
-            keep = [
-                aligned_similarity(labelled(shingles(hashes.of(x))), labelled(shingles(hashes.of(y))), similarity) >= similarity
-                for x, y in zip(batch["text_a"], batch["text_b"])
-            ]
-            yield batch.loc[keep, ["a", "b"]]
-
-    needed = pairs.select(F.explode(F.array("a", "b")).alias("doc_id")).distinct()
-    texts = saved(docs.select("doc_id", "text").filter("text IS NOT NULL").join(needed, "doc_id"), "compared")
-    both = pairs.join(texts.select(F.col("doc_id").alias("a"), F.col("text").alias("text_a")), "a")
-    both = both.join(texts.select(F.col("doc_id").alias("b"), F.col("text").alias("text_b")), "b")
-    return both.mapInPandas(verify, "a long, b long").distinct()
+    found = linked_groups(
+        texts, similarity, held, lambda text: labelled(shingles(hashes.of(text))),
+        lambda x, y: aligned_similarity(x, y, similarity) >= similarity,
+    )
+    groups = texts.join(found, "node", "left").select("digest", F.coalesce("component", "node").alias("class_id"))
+    return sketched.select("doc_id", "digest").join(groups, "digest", "left").select("doc_id", F.coalesce("class_id", "doc_id").alias("class_id"))
 
 
 def without_copies(docs: DataFrame, similarity: float = 0.8) -> DataFrame:

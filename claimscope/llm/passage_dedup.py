@@ -15,8 +15,7 @@ import pandas as pd
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from claimscope.llm.banding import candidate_pairs
-from claimscope.llm.components import components
+from claimscope.llm.banding import linked_groups
 from claimscope.llm.shingles import MIX, SHIFT, WordHashes, shingles
 from claimscope.llm.tables import saved, text_tag
 
@@ -93,8 +92,13 @@ def repeated_passages(docs: DataFrame, similarity: float = 0.8, min_words: int =
         F.min(F.struct("doc_id", "text_tag", "paragraph")).alias("at"), F.first("size").alias("size"), F.first("keys").alias("keys"), F.count(F.lit(1)).alias("n"),
     )
     nodes = saved(nodes, "paragraph-nodes")
-    pairs = saved(candidate_pairs(nodes, similarity), "paragraph-pairs")
-    groups = components(alike(pairs, nodes, texts, similarity))
+    hashes = WordHashes()
+
+    def alike(p: np.ndarray, q: np.ndarray) -> bool:
+        both = len(np.intersect1d(p, q, assume_unique=True))
+        return both >= similarity * (len(p) + len(q) - both)
+
+    groups = linked_groups(nodes, similarity, lambda found: lines_of(found, nodes, texts), lambda line: np.unique(shingles(hashes.of(line))), alike)
     repeated = nodes.join(groups, "node", "left").filter("component IS NOT NULL OR n > 1").select("node", "at", F.coalesce("component", "node").alias("passage"))
     repeated = repeated.join(repeated.groupBy("passage").agg(F.min("at").alias("first")), "passage").select("node", "first")
     return found.join(saved(repeated, "repeats"), "node").select(
@@ -103,31 +107,17 @@ def repeated_passages(docs: DataFrame, similarity: float = 0.8, min_words: int =
     )
 
 
-def alike(pairs: DataFrame, nodes: DataFrame, texts: DataFrame, similarity: float) -> DataFrame:
-    """The pairs (a, b) whose paragraphs have at least `similarity`."""
+def lines_of(nodes: DataFrame, known: DataFrame, texts: DataFrame) -> DataFrame:
+    """node and text of the paragraphs `nodes`, cut from `texts` where `known` says they are."""
     def cut(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
         for batch in batches:
             lines = [(node, text.split("\n")[k]) for text, wanted in zip(batch["text"], batch["wanted"]) for node, k in ((w["node"], w["paragraph"]) for w in wanted)]
-            yield pd.DataFrame(lines, columns=["node", "line"])
+            yield pd.DataFrame(lines, columns=["node", "text"])
 
-    def verify(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
-        hashes = WordHashes()
-        for batch in batches:
-            keep = []
-            for x, y in zip(batch["line_a"], batch["line_b"]):
-                p, q = np.unique(shingles(hashes.of(x))), np.unique(shingles(hashes.of(y)))
-                both = len(np.intersect1d(p, q, assume_unique=True))
-                keep.append(both >= similarity * (len(p) + len(q) - both))
-            yield batch.loc[keep, ["a", "b"]]
-
-    needed = pairs.select(F.explode(F.array("a", "b")).alias("node")).distinct().join(nodes, "node")
-    wanted = needed.groupBy("at.doc_id", "at.text_tag").agg(F.collect_list(F.struct("node", F.col("at.paragraph").alias("paragraph"))).alias("wanted"))
+    wanted = nodes.join(known, "node").groupBy("at.doc_id", "at.text_tag").agg(F.collect_list(F.struct("node", F.col("at.paragraph").alias("paragraph"))).alias("wanted"))
     wanted = wanted.withColumnsRenamed({"doc_id": "in_doc", "text_tag": "in_tag"})
     holders = texts.join(wanted, F.col("doc_id").eqNullSafe(F.col("in_doc")) & (F.col("text_tag") == F.col("in_tag")))
-    lines = saved(holders.select("text", "wanted").mapInPandas(cut, "node long, line string").dropDuplicates(["node"]), "lines")
-    both = pairs.join(lines.select(F.col("node").alias("a"), F.col("line").alias("line_a")), "a")
-    both = both.join(lines.select(F.col("node").alias("b"), F.col("line").alias("line_b")), "b")
-    return both.mapInPandas(verify, "a long, b long")
+    return saved(holders.select("text", "wanted").mapInPandas(cut, "node long, text string").dropDuplicates(["node"]), "lines")
 
 
 def without_repeats(docs: DataFrame, similarity: float = 0.8, min_words: int = MIN_WORDS) -> DataFrame:

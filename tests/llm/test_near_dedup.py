@@ -43,6 +43,23 @@ def test_one_large_group_and_repeated_rows(spark):
     assert {r.class_id for r in near_duplicates(spark.createDataFrame(rows, "doc_id long, text string")).collect()} == {0}
 
 
+def test_copies_that_are_alike_only_through_their_original(spark):
+    pick = random.Random(3)
+    text = made_up_text(pick, 300)
+    rows = [(700, text)] + [(k, edited(pick, text, 6)) for k in range(700)]
+    assert {r.class_id for r in near_duplicates(spark.createDataFrame(rows, "doc_id long, text string")).collect()} == {0}
+
+
+def test_pairs_among_many_texts_of_one_template(spark):
+    pick = random.Random(4)
+    template, rows, want = made_up_text(pick, 200), [], {}
+    for k in range(0, 800, 2):
+        own = f"{template} {made_up_text(pick, 60)}"
+        rows += [(k, own), (k + 1, edited(pick, own, 5))]
+        want |= {k: k, k + 1: k}
+    assert {r.doc_id: r.class_id for r in near_duplicates(spark.createDataFrame(rows, "doc_id long, text string")).collect()} == want
+
+
 def test_no_documents(spark):
     assert near_duplicates(spark.createDataFrame([], "doc_id long, text string")).count() == 0
 
