@@ -1,13 +1,15 @@
 """Repeated passages across documents by paragraph MinHash.
 
-Paragraphs are the lines of a text. Equal paragraphs are merged, the rest are banded by MinHash over five-word
-shingles, colliding ones are compared by exact Jaccard similarity, and links are joined into groups. Of each
-group the first occurrence stays.
+Paragraphs are the long lines of a text and its short lines in a row, joined. Equal paragraphs are merged, the
+rest are banded by MinHash over five-word shingles, colliding ones are compared by exact Jaccard similarity, and
+links are joined into groups. Of each group the first occurrence stays. What repeats word for word inside other
+paragraphs, or across lines, is found by windows that are chosen by their content alone.
 """
 
 from __future__ import annotations
 
 import hashlib
+import re
 from collections.abc import Iterator
 
 import numpy as np
@@ -26,6 +28,9 @@ SEEDS = np.random.default_rng(2).integers(1, 2**63, BANDS * ROWS, dtype=np.uint6
 GATHERED = 100_000
 #: Shorter paragraphs repeat by chance or by custom (greetings, captions) and are left alone.
 MIN_WORDS = 30
+#: Any run of so many words that repeats holds a chosen window.
+LONG_RUN = 50
+WORD = re.compile(r"\S+")
 
 
 def band_keys(found: list[np.ndarray]) -> np.ndarray:
@@ -46,9 +51,33 @@ def paragraph_node(words: np.ndarray) -> int:
     return int.from_bytes(hashlib.blake2b(words.tobytes(), digest_size=8).digest(), "little", signed=True)
 
 
+def chosen_windows(words: np.ndarray, size: int) -> tuple[np.ndarray, np.ndarray]:
+    """First word and hash of the windows of `size` words whose hash is the smallest among their neighbours."""
+    if len(words) < max(size, LONG_RUN):
+        return np.zeros(0, np.int64), np.zeros(0, np.int64)
+    found = shingles(words, size)
+    reach = max(1, LONG_RUN - size + 1)
+    near = np.lib.stride_tricks.sliding_window_view(found, reach)[:, ::-1]
+    starts = np.unique(np.arange(len(near)) + reach - 1 - near.argmin(axis=1))
+    return starts, found[starts].view(np.int64)
+
+
+def paragraphs(lines: list[np.ndarray], min_words: int) -> Iterator[tuple[int, int, np.ndarray]]:
+    """First line, last line and words of every paragraph of at least `min_words` words."""
+    first = 0
+    for k in range(len(lines) + 1):
+        if k == len(lines) or not 0 < len(lines[k]) < min_words:
+            if k > first and sum(map(len, lines[first:k])) >= min_words:
+                yield first, k - 1, np.concatenate(lines[first:k])
+            if k < len(lines) and len(lines[k]) >= min_words:
+                yield k, k, lines[k]
+            first = k + 1
+
+
 def repeated_passages(docs: DataFrame, similarity: float = 0.8, min_words: int = MIN_WORDS) -> DataFrame:
-    """Every paragraph of at least `min_words` words that repeats: doc_id, paragraph (line number from 0),
-    text_tag, n_words, kept (true for its group's first occurrence), kept_doc_id and kept_paragraph.
+    """Every passage of at least `min_words` words that repeats: doc_id, paragraph and last (its first and last line,
+    from 0), start (its first word in the text, from 0; NULL for a whole paragraph), text_tag, n_words, kept (true
+    for its group's first occurrence), kept_doc_id and kept_paragraph.
 
     Paragraphs are alike when the Jaccard similarity of their five-word shingles is at least `similarity`; case
     and white space do not count. The first occurrence is the one with the smallest (doc_id, paragraph); a
@@ -62,34 +91,44 @@ def repeated_passages(docs: DataFrame, similarity: float = 0.8, min_words: int =
         rows: list[tuple] = []
         found: list[np.ndarray] = []
 
-        def keyed() -> pd.DataFrame:
-            out = pd.DataFrame(rows, columns=["doc_id", "text_tag", "paragraph", "n_words", "node", "size"])
-            out["keys"] = list(band_keys(found))
+        inner: list[pd.DataFrame] = []
+
+        def keyed() -> Iterator[pd.DataFrame]:
+            if rows:
+                out = pd.DataFrame(rows, columns=["doc_id", "text_tag", "paragraph", "last", "n_words", "node", "size"])
+                yield out.assign(start=None, keys=list(band_keys(found)))[columns]
+            if inner:
+                yield pd.concat(inner, ignore_index=True).assign(n_words=min_words, size=0, keys=None)[columns]
             rows.clear()
             found.clear()
-            return out
+            inner.clear()
 
         waiting = 0
         for batch in batches:
             for doc_id, tag, text in zip(batch["doc_id"], batch["text_tag"], batch["text"]):
-                for k, line in enumerate((text or "").split("\n")):
-                    words = hashes.of(line) if len(line) >= 2 * min_words - 1 else ()
-                    if len(words) >= min_words:
-                        found.append(np.unique(shingles(words)))
-                        rows.append((doc_id, tag, k, len(words), paragraph_node(words), len(found[-1])))
-                        waiting += len(words)
-                        if waiting > GATHERED:
-                            yield keyed()
-                            waiting = 0
-        if rows:
-            yield keyed()
-
+                lines = [hashes.of(line) for line in (text or "").split("\n")]
+                for first, last, words in paragraphs(lines, min_words):
+                    found.append(np.unique(shingles(words)))
+                    rows.append((doc_id, tag, first, last, len(words), paragraph_node(words), len(found[-1])))
+                starts, nodes = chosen_windows(np.concatenate(lines), min_words)
+                if len(starts):
+                    ends = np.cumsum([len(x) for x in lines])
+                    at, to = (np.searchsorted(ends, x, side="right") for x in (starts, starts + min_words - 1))
+                    inner.append(pd.DataFrame({"doc_id": doc_id, "text_tag": tag, "paragraph": at, "last": to, "start": starts, "node": nodes}))
+                waiting += sum(map(len, lines))
+                if waiting > GATHERED:
+                    yield from keyed()
+                    waiting = 0
+        yield from keyed()
+
+    columns = ["doc_id", "text_tag", "paragraph", "last", "start", "n_words", "node", "size", "keys"]
     texts = docs.select("doc_id", text_tag("text").alias("text_tag"), "text")
-    found = saved(texts.mapInPandas(
-        split, f"doc_id {id_type}, text_tag int, paragraph int, n_words int, node long, size int, keys array<long>",
+    passages = saved(texts.mapInPandas(
+        split, f"doc_id {id_type}, text_tag int, paragraph int, last int, start int, n_words int, node long, size int, keys array<long>",
     ), "paragraphs")
+    found = passages.filter("start IS NULL")
     nodes = found.groupBy("node").agg(
-        F.min(F.struct("doc_id", "text_tag", "paragraph")).alias("at"), F.first("size").alias("size"), F.first("keys").alias("keys"), F.count(F.lit(1)).alias("n"),
+        F.min(F.struct("doc_id", "text_tag", "paragraph", "last")).alias("at"), F.first("size").alias("size"), F.first("keys").alias("keys"), F.count(F.lit(1)).alias("n"),
     )
     nodes = saved(nodes, "paragraph-nodes")
     hashes = WordHashes()
@@ -101,8 +140,25 @@ def repeated_passages(docs: DataFrame, similarity: float = 0.8, min_words: int =
     groups = linked_groups(nodes, similarity, lambda found: lines_of(found, nodes, texts), lambda line: np.unique(shingles(hashes.of(line))), alike)
     repeated = nodes.join(groups, "node", "left").filter("component IS NOT NULL OR n > 1").select("node", "at", F.coalesce("component", "node").alias("passage"))
     repeated = repeated.join(repeated.groupBy("passage").agg(F.min("at").alias("first")), "passage").select("node", "first")
-    return found.join(saved(repeated, "repeats"), "node").select(
-        "doc_id", "paragraph", "text_tag", "n_words", F.struct("doc_id", "text_tag", "paragraph").eqNullSafe(F.col("first")).alias("kept"),
+    whole = saved(found.join(saved(repeated, "repeats"), "node").select(
+        "doc_id", "paragraph", "last", "start", "text_tag", "n_words", F.struct("doc_id", "text_tag", "paragraph", "last").eqNullSafe(F.col("first")).alias("kept"),
+        F.col("first.doc_id").alias("kept_doc_id"), F.col("first.paragraph").alias("kept_paragraph"),
+    ), "whole")
+    return whole.unionByName(repeated_windows(passages.filter("start IS NOT NULL"), whole))
+
+
+def repeated_windows(windows: DataFrame, whole: DataFrame) -> DataFrame:
+    """The `windows` that repeat in what is left once the paragraphs in `whole` that are not kept are gone."""
+    often = windows.groupBy("node").count().filter("count > 1").select("node")
+    gone = whole.filter("NOT kept").groupBy(F.col("doc_id").alias("in_doc"), F.col("text_tag").alias("in_tag")).agg(
+        F.array_distinct(F.flatten(F.collect_list(F.sequence("paragraph", "last")))).alias("gone"),
+    )
+    left = windows.join(often, "node").join(gone, F.col("doc_id").eqNullSafe(F.col("in_doc")) & (F.col("text_tag") == F.col("in_tag")), "left")
+    left = saved(left.filter(F.col("gone").isNull() | ~F.arrays_overlap("gone", F.sequence("paragraph", "last"))).drop("in_doc", "in_tag", "gone"), "windows")
+    own = F.struct("doc_id", "text_tag", "start", "paragraph")
+    firsts = left.groupBy("node").agg(F.min(own).alias("first"), F.count(F.lit(1)).alias("n")).filter("n > 1")
+    return left.join(firsts, "node").select(
+        "doc_id", "paragraph", "last", "start", "text_tag", "n_words", own.eqNullSafe(F.col("first")).alias("kept"),
         F.col("first.doc_id").alias("kept_doc_id"), F.col("first.paragraph").alias("kept_paragraph"),
     )
 
@@ -111,20 +167,42 @@ def lines_of(nodes: DataFrame, known: DataFrame, texts: DataFrame) -> DataFrame:
     """node and text of the paragraphs `nodes`, cut from `texts` where `known` says they are."""
     def cut(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
         for batch in batches:
-            lines = [(node, text.split("\n")[k]) for text, wanted in zip(batch["text"], batch["wanted"]) for node, k in ((w["node"], w["paragraph"]) for w in wanted)]
+            lines = [(w["node"], "\n".join(text.split("\n")[w["paragraph"] : w["last"] + 1])) for text, wanted in zip(batch["text"], batch["wanted"]) for w in wanted]
             yield pd.DataFrame(lines, columns=["node", "text"])
 
-    wanted = nodes.join(known, "node").groupBy("at.doc_id", "at.text_tag").agg(F.collect_list(F.struct("node", F.col("at.paragraph").alias("paragraph"))).alias("wanted"))
+    wanted = nodes.join(known, "node").groupBy("at.doc_id", "at.text_tag").agg(F.collect_list(F.struct("node", F.col("at.paragraph").alias("paragraph"), F.col("at.last").alias("last"))).alias("wanted"))
     wanted = wanted.withColumnsRenamed({"doc_id": "in_doc", "text_tag": "in_tag"})
     holders = texts.join(wanted, F.col("doc_id").eqNullSafe(F.col("in_doc")) & (F.col("text_tag") == F.col("in_tag")))
     return saved(holders.select("text", "wanted").mapInPandas(cut, "node long, text string").dropDuplicates(["node"]), "lines")
 
 
+def cut_text(text: str, spans: list[dict]) -> str:
+    """`text` without the lines and words of `spans` that are not kept; words of a kept window stay."""
+    lines = {k for x in spans if x["start"] is None and not x["kept"] for k in range(x["paragraph"], x["last"] + 1)}
+    cut, stay = ({k for x in spans if x["start"] is not None and x["kept"] == kept for k in range(x["start"], x["start"] + x["n_words"])} for kept in (False, True))
+    cut -= stay
+    out, at = [], 0
+    for k, line in enumerate(text.split("\n")):
+        words = [m.span() for m in WORD.finditer(line)]
+        left = [j for j in range(len(words)) if at + j not in cut]
+        at += len(words)
+        if k in lines or words and not left:
+            continue
+        if len(left) < len(words):
+            breaks = [0, *(i for i in range(1, len(left)) if left[i] > left[i - 1] + 1), len(left)]
+            line = " ".join(line[words[left[a]][0] : words[left[b - 1]][1]] for a, b in zip(breaks, breaks[1:]))
+        out.append(line)
+    return "\n".join(out)
+
+
 def without_repeats(docs: DataFrame, similarity: float = 0.8, min_words: int = MIN_WORDS) -> DataFrame:
     """`docs` with all but the first occurrence of every repeated passage cut from `text`; all rows and columns stay."""
-    cuts = repeated_passages(docs, similarity, min_words).filter("NOT kept").groupBy("doc_id", "text_tag").agg(F.collect_set("paragraph").alias("cuts"))
-    cuts = cuts.select(F.col("doc_id").alias("__id"), F.col("text_tag").alias("__tag"), F.col("cuts").alias("__cuts"))
+    @F.pandas_udf("string")
+    def trimmed(texts: pd.Series, cuts: pd.Series) -> pd.Series:
+        return pd.Series([text if spans is None else cut_text(text, spans) for text, spans in zip(texts, cuts)], dtype=object)
+
+    span = F.struct("paragraph", "last", "start", "n_words", "kept")
+    cuts = repeated_passages(docs, similarity, min_words).groupBy(F.col("doc_id").alias("__id"), F.col("text_tag").alias("__tag")).agg(F.collect_list(span).alias("__cuts"))
+    cuts = cuts.filter(F.exists("__cuts", lambda x: ~x["kept"]))
     joined = docs.join(cuts, docs["doc_id"].eqNullSafe(F.col("__id")) & (text_tag(docs["text"]) == F.col("__tag")), "left")
-    lines = F.filter(F.split("text", "\n"), lambda _, k: ~F.array_contains("__cuts", k))
-    text = F.when(F.col("__cuts").isNull(), F.col("text")).otherwise(F.array_join(lines, "\n"))
-    return joined.select(*[text.alias(c) if c == "text" else docs[c] for c in docs.columns])
+    return joined.select(*[trimmed(docs["text"], F.col("__cuts")).alias(c) if c == "text" else docs[c] for c in docs.columns])

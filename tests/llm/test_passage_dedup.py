@@ -28,6 +28,17 @@ def test_repeats_are_found_and_the_first_stays(spark):
     assert without_repeats(docs).columns == docs.columns
 
 
+def test_repeats_in_short_lines_and_inside_longer_lines(spark):
+    pick = random.Random(2)
+    wrapped, inner = passage(pick), passage(pick, 52)
+    lines = "\n".join(" ".join(wrapped.split()[k : k + 10]) for k in range(0, 60, 10))
+    rows = [(1, f"{passage(pick)}\n\n{lines}"), (2, f"{lines}\n\n{passage(pick)}"), (3, f"{passage(pick, 9)} {inner} {passage(pick, 9)}"), (4, f"{passage(pick, 200)} {inner} {passage(pick, 68)}")]
+    cleaned = {r.doc_id: r.text for r in without_repeats(spark.createDataFrame(rows, "doc_id long, text string")).collect()}
+    assert cleaned[1] == rows[0][1] and cleaned[2] == "\n" + rows[1][1].split("\n")[-1] and cleaned[3] == rows[2][1]
+    left = cleaned[4].split()
+    assert len(left) <= 320 - 30 and left[:200] == rows[3][1].split()[:200] and left[-68:] == rows[3][1].split()[-68:]
+
+
 def test_no_documents(spark):
     docs = spark.createDataFrame([], "doc_id long, text string")
     assert repeated_passages(docs).count() == 0 and without_repeats(docs).count() == 0
