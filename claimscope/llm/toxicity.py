@@ -77,26 +77,30 @@ def chance_scale(scores: np.ndarray, clean: np.ndarray) -> float:
 def segments(scores: np.ndarray) -> list[tuple[int, int, float]]:
     """All maximal-scoring segments: (first word, word after the last, score), in text order.
 
-    The scan keeps candidate segments with the running sum before and after each. A new one is joined to the
-    nearest earlier candidate that starts lower, as long as that one also ends lower."""
+    The scan keeps candidate segments with the running sum before and after each, and a link to the nearest
+    earlier one that starts lower. A new one is joined to its nearest lower start, as long as that one also ends
+    lower. Where none starts lower, the earlier ones are final."""
     sums = np.concatenate(([0.0], np.cumsum(scores)))
     rising = scores > 0
     edge = np.flatnonzero(np.diff(np.concatenate(([False], rising, [False]))))
-    found: list[tuple[int, int, float, float]] = []
+    final: list[tuple[int, int, float, float, int]] = []
+    found: list[tuple[int, int, float, float, int]] = []
     for start, stop in zip(edge[::2].tolist(), edge[1::2].tolist()):
         low, high = float(sums[start]), float(sums[stop])
-        behind: list[tuple[int, int, float, float]] = []
-        while found:
-            if found[-1][2] >= low:
-                behind.append(found.pop())
-            elif found[-1][3] < high:
-                start, _, low, _ = found.pop()
-                behind.clear()
-            else:
-                break
-        found += behind[::-1]
-        found.append((start, stop, low, high))
-    return [(start, stop, high - low) for start, stop, low, high in found]
+        at = len(found) - 1
+        while at >= 0:
+            first, _, least, most, link = found[at]
+            if least < low:
+                if most >= high:
+                    break
+                start, low = first, least
+                del found[at:]
+            at = link
+        if at < 0:
+            final += found
+            found.clear()
+        found.append((start, stop, low, high, at))
+    return [(start, stop, high - low) for start, stop, low, high, _ in final + found]
 
 
 class Reader(dict):

@@ -1,4 +1,5 @@
 import random
+import sys
 
 import numpy as np
 
@@ -28,6 +29,28 @@ def test_segments_are_the_maximal_ones():
         assert np.allclose([s[2] for s in found], [s[2] for s in want])
 
 
+def test_segments_take_linear_time():
+    def steps(words):
+        count = 0
+
+        def trace(frame, event, arg):
+            nonlocal count
+            count += event == "line"
+            return trace
+
+        pick = np.random.default_rng(1)
+        scores = pick.choice([-1.0, 0.5], words)
+        before = sys.gettrace()
+        sys.settrace(trace)
+        try:
+            segments(scores)
+        finally:
+            sys.settrace(before)
+        return count
+
+    assert steps(16_000) < 2.5 * steps(8_000)
+
+
 def test_scores_of_unseen_documents(spark):
     pick = random.Random(2)
     plain = ["".join(pick.choice("abcdefgh") for _ in range(3)) for _ in range(200)]
