@@ -8,7 +8,7 @@ import os
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from claimscope.llm import decontaminate, main_text, mixing, near_dedup, nearest, passage_dedup, suffix_dedup, token_counts, toxicity, warc
+from claimscope.llm import collocations, decontaminate, main_text, mixing, near_dedup, nearest, passage_dedup, suffix_dedup, token_counts, toxicity, warc
 from claimscope.llm.tables import shared_folder
 
 
@@ -74,3 +74,8 @@ def toxic_documents(spark: SparkSession, folder: str) -> DataFrame:
 def page_texts(spark: SparkSession, folder: str) -> DataFrame:
     """The main text of every page."""
     return main_text.extract(read(spark, folder, "pages")).withColumn("n_chars", F.length("text").cast("long"))
+
+
+def phrase_collocations(spark: SparkSession, folder: str) -> DataFrame:
+    """The phrases of each language whose words occur together most."""
+    return collocations.collocations(read(spark, folder, "documents"))

@@ -177,9 +177,9 @@ def lines_of(nodes: DataFrame, known: DataFrame, texts: DataFrame) -> DataFrame:
 
 
 def cut_text(text: str, spans: list[dict]) -> str:
-    """`text` without the lines and words of `spans` that are not kept; words of a kept window stay."""
-    lines = {k for x in spans if x["start"] is None and not x["kept"] for k in range(x["paragraph"], x["last"] + 1)}
-    cut, stay = ({k for x in spans if x["start"] is not None and x["kept"] == kept for k in range(x["start"], x["start"] + x["n_words"])} for kept in (False, True))
+    """`text` without the lines and words of `spans` that are not kept; words of a kept window stay. Whole lines have start -1."""
+    lines = {k for x in spans if x["start"] < 0 and not x["kept"] for k in range(x["paragraph"], x["last"] + 1)}
+    cut, stay = ({k for x in spans if x["start"] >= 0 and x["kept"] == kept for k in range(x["start"], x["start"] + x["n_words"])} for kept in (False, True))
     cut -= stay
     out, at = [], 0
     for k, line in enumerate(text.split("\n")):
@@ -201,7 +201,7 @@ def without_repeats(docs: DataFrame, similarity: float = 0.8, min_words: int = M
     def trimmed(texts: pd.Series, cuts: pd.Series) -> pd.Series:
         return pd.Series([text if spans is None else cut_text(text, spans) for text, spans in zip(texts, cuts)], dtype=object)
 
-    span = F.struct("paragraph", "last", "start", "n_words", "kept")
+    span = F.struct("paragraph", "last", F.coalesce("start", F.lit(-1)).alias("start"), "n_words", "kept")
     cuts = repeated_passages(docs, similarity, min_words).groupBy(F.col("doc_id").alias("__id"), F.col("text_tag").alias("__tag")).agg(F.collect_list(span).alias("__cuts"))
     cuts = cuts.filter(F.exists("__cuts", lambda x: ~x["kept"]))
     joined = docs.join(cuts, docs["doc_id"].eqNullSafe(F.col("__id")) & (text_tag(docs["text"]) == F.col("__tag")), "left")
