@@ -18,6 +18,7 @@ from pyspark.sql import functions as F
 from pyspark.sql.types import DoubleType, StringType, StructField, StructType
 
 from claimscope.llm.shingles import WordHashes, shingles
+from claimscope.llm.tables import small_batches
 
 #: Hashes kept, and bits of each. The standard error of a likeness is 0.03 at most.
 SIZE, BITS = 256, 48
@@ -85,21 +86,28 @@ def read(fingerprint: str) -> np.ndarray:
     return np.pad(held, ((0, 0), (0, 8 - BITS // 8))).view("<u8").ravel()
 
 
-def fingerprints(docs: DataFrame, texts: Sequence[str] = ("text",), size: int = SIZE) -> DataFrame:
-    """`docs` with a column `<name>_fingerprint` in place of each column in `texts`. NULL texts count as empty; all rows stay."""
+def fingerprints(docs: DataFrame, texts: Sequence[str] = ("text",), alike: dict[str, tuple[str, str]] | None = None, size: int = SIZE) -> DataFrame:
+    """`docs` with a column `<name>_fingerprint` in place of each column in `texts`. NULL texts count as empty; all rows stay.
+
+    `alike` names further columns, each the estimated resemblance of two of the texts."""
     def tell(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         hashes = WordHashes()
 
         @lru_cache(maxsize=2 * len(texts))  # neighbours may share texts
-        def told(text: str) -> str:
-            return written(sketch(text, hashes, size))
-
-        for batch in batches:
-            found = zip(*([told(t or "") for t in row] for row in zip(*(batch[c].to_pylist() for c in texts)))) if len(batch) else [[]] * len(texts)
-            yield pa.record_batch([*(batch[c] for c in rest), *(pa.array(x, pa.string()) for x in found)], [*rest, *new])
-
+        def told(text: str) -> tuple[np.ndarray, str]:
+            found = sketch(text, hashes, size)
+            return found, written(found)
+
+        for batch in small_batches(batches):
+            rows = [[told(t or "") for t in row] for row in zip(*(batch[c].to_pylist() for c in texts))]
+            found = {c: [row[k] for row in rows] for k, c in enumerate(texts)}
+            prints = [pa.array([text for _, text in found[c]], pa.string()) for c in texts]
+            likely = [pa.array([resemblance(x, y, size) for (x, _), (y, _) in zip(found[a], found[b])], pa.float64()) for a, b in pairs.values()]
+            yield pa.record_batch([*(batch[c] for c in rest), *prints, *likely], [*rest, *new, *pairs])
+
+    pairs = alike or {}
     rest, new = [c for c in docs.columns if c not in texts], [f"{c}_fingerprint" for c in texts]
-    schema = StructType([*(docs.schema[c] for c in rest), *(StructField(c, StringType()) for c in new)])
+    schema = StructType([*(docs.schema[c] for c in rest), *(StructField(c, StringType()) for c in new), *(StructField(c, DoubleType()) for c in pairs)])
     return docs.select(*rest, *texts).mapInArrow(tell, schema)
 
 

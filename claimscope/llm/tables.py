@@ -3,7 +3,9 @@
 from __future__ import annotations
 
 import uuid
+from collections.abc import Iterable, Iterator
 
+import pyarrow as pa
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
@@ -31,3 +33,11 @@ def text_tag(text: Column | str) -> Column:
 def same(left: Column, right: Column) -> Column:
     """Equality that also matches NULL with NULL."""
     return left.eqNullSafe(right)
+
+
+def small_batches(batches: Iterable[pa.RecordBatch], most: int = 1 << 22) -> Iterator[pa.RecordBatch]:
+    """The rows of `batches` in parts of about `most` bytes, so that few texts at a time become Python strings."""
+    for batch in batches:
+        rows = max(1, batch.num_rows * most // max(1, batch.nbytes))
+        for at in range(0, max(1, batch.num_rows), rows):
+            yield batch.slice(at, rows)

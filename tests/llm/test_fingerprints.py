@@ -50,9 +50,9 @@ def test_parts_merge_and_write(monkeypatch):
 
 def test_columns(spark):
     docs = spark.createDataFrame([(1, "A b c d e f", "x"), (2, "a  b c d e f", None), (None, None, "x")], "doc_id int, text string, other string")
-    found = fp.fingerprints(docs, ["text", "other"])
+    found = fp.fingerprints(docs, ["text", "other"], {"near": ("text", "other")})
     a, b = F.col("text_fingerprint"), F.col("other_fingerprint")
-    none, one, two = found.select("doc_id", a, fp.n_distinct(a), fp.likeness(a, b), fp.contained(b, a)).orderBy("doc_id").collect()
+    none, one, two = found.select("doc_id", a, fp.n_distinct(a), fp.likeness(a, b), fp.contained(b, a), "near").orderBy("doc_id").collect()
     assert one[1] == two[1] and none[1] == ""
-    assert [r[2:] for r in (none, one, two)] == [(0, 0, 0), (2, 0, 0), (2, 0, 1)]
+    assert [r[2:] for r in (none, one, two)] == [(0, 0, 0, 0), (2, 0, 0, 0), (2, 0, 1, 0)]
     assert fp.fingerprints(docs.limit(0)).columns == ["doc_id", "other", "text_fingerprint"] and fp.fingerprints(docs.limit(0)).isEmpty()
