@@ -94,7 +94,7 @@ class WordIds(dict):
     def of(self, words: list[bytes], lang: str) -> np.ndarray:
         """One id per word, different from language to language; 0 for a break."""
         found = np.fromiter(map(self.__getitem__, words), U, len(words))
-        own = U(int.from_bytes(hashlib.blake2b(lang.encode("utf-8", "replace"), digest_size=8).digest(), "little"))
+        own = U(int.from_bytes(hashlib.blake2b(lang.encode("utf-8", "replace"), digest_size=8, person=b"language").digest(), "little"))
         return np.where(found == 0, U(0), np.maximum(mixed(found ^ own), U(1)))
 
 

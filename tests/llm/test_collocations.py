@@ -77,3 +77,9 @@ def test_equal_first_words_do_not_merge_different_phrases():
     first, rest = np.array([7, 7, 7, 3], np.uint64), np.array([[1, 2, 1, 1]], np.uint64)
     first, rest, n = co.tallied(first, rest, np.array([1, 1, 1, 5]))
     assert (first.tolist(), rest.tolist(), n.tolist()) == ([3, 7, 7], [[1, 1, 2]], [5, 2, 1])
+
+
+def test_words_that_are_also_names_of_languages_have_ids_of_their_own():
+    ids = co.WordIds(0)
+    found = np.concatenate([ids.of([b"en", b"de", co.BREAK], lang) for lang in ("en", "de")])
+    assert len(set(found.tolist())) == 5 and (found[[2, 5]] == 0).all() and 1 not in found
