@@ -10,3 +10,5 @@ DataFrame; nothing runs on the driver beyond tiny scalars.
 from claimscope.config import Settings
 
 __all__ = ["Settings"]
+#: Stored layers of another version are made anew.
+__version__ = "0.3"

@@ -116,8 +116,8 @@ class PeerTables:
     """The six peer tables of one fact, each computed when first read."""
 
     def __init__(self, fact: DataFrame, s: Settings = Settings(), as_of: dt.date | None = None,
-                 keep: Callable[[str, DataFrame], DataFrame] = lambda _, df: df):
-        """`keep(name, table)` may write the tables that others build on and return them read back."""
+                 keep: Callable[[str, Callable[[], DataFrame]], DataFrame] = lambda _, make: make()):
+        """`keep(name, make)` may store the tables that others build on and return them read back."""
         self.s = s
         self.keep = keep
         self.as_of = as_of if as_of is not None else latest_claim_date(fact)
@@ -125,19 +125,19 @@ class PeerTables:
 
     @cached_property
     def ip_caps(self) -> DataFrame:
-        return self.keep("ip_drg_caps", peer_caps(self.eligible, "IP", "drg", self.s.cap_quantile))
+        return self.keep("ip_drg_caps", lambda: peer_caps(self.eligible, "IP", "drg", self.s.cap_quantile))
 
     @cached_property
     def op_caps(self) -> DataFrame:
-        return self.keep("op_prefix_caps", peer_caps(self.eligible, "OP", "dx_prefix", self.s.cap_quantile))
+        return self.keep("op_prefix_caps", lambda: peer_caps(self.eligible, "OP", "dx_prefix", self.s.cap_quantile))
 
     @cached_property
     def ip_peers(self) -> DataFrame:
-        return self.keep("ip_drg_peers", peer_stats(self.eligible, "IP", "drg", self.ip_caps, True, self.s))
+        return self.keep("ip_drg_peers", lambda: peer_stats(self.eligible, "IP", "drg", self.ip_caps, True, self.s))
 
     @cached_property
     def op_peers(self) -> DataFrame:
-        return self.keep("op_prefix_peers", peer_stats(self.eligible, "OP", "dx_prefix", self.op_caps, False, self.s))
+        return self.keep("op_prefix_peers", lambda: peer_stats(self.eligible, "OP", "dx_prefix", self.op_caps, False, self.s))
 
     @cached_property
     def ip_stats(self) -> DataFrame:

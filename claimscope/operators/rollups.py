@@ -44,19 +44,6 @@ def provider_monthly(fact: DataFrame) -> DataFrame:
     )
 
 
-def touched_months(claims: DataFrame, later: DataFrame) -> DataFrame:
-    """The monthly rows, over all claims, of every provider and month that `later` claims belong to."""
-    month = F.trunc("claim_start", "month")
-    touched = later.where(F.col("claim_start").isNotNull()).select("provider", month.alias("month_start")).distinct()
-    earlier = join_null_safe(claims.withColumn("month_start", month), touched, ["provider", "month_start"], "left_semi")
-    return provider_monthly(earlier.drop("month_start").unionByName(later).distinct())
-
-
-def refreshed_months(stored: DataFrame, again: DataFrame) -> DataFrame:
-    """The stored monthly rows with those in `again` in place of their old versions."""
-    return join_null_safe(stored, again.select("provider", "month_start"), ["provider", "month_start"], "left_anti").unionByName(again)
-
-
 def changed_months(stored: DataFrame, again: DataFrame) -> DataFrame:
     """Claims and amount before and after for the rows that gained a claim; claims already stored add none."""
     before = stored.select("provider", "month_start", F.col("claims").alias("claims_stored"), F.col("reimb_sum").alias("reimb_before"))

@@ -16,9 +16,6 @@ feature table is written.
 from __future__ import annotations
 
 import datetime as dt
-import hashlib
-import os
-import uuid
 from collections.abc import Sequence
 
 from pyspark.errors import AnalysisException
@@ -30,8 +27,9 @@ from claimscope.operators import curate as cur
 from claimscope.operators import quality as qa
 from claimscope.operators import rules as rl
 from claimscope.operators.fact import FACT_COLUMNS
-from claimscope.plans.model import ClaimsModel
-from claimscope.session import warehouse_root
+from claimscope.plans.model import ClaimsModel, feeds_tag
+from claimscope.session import store_root
+from claimscope.sources.catalog import Catalog, new_version
 from claimscope.sources.feeds import load_feeds
 from claimscope.sources.tables import materialize, read_table, stage_csv_feeds, stage_feeds, table_inventory
 
@@ -61,16 +59,9 @@ PUBLISHED = (
 )
 
 
-def store_root(spark: SparkSession, feeds_root: str) -> str:
-    """The feature store folder of one feed folder, under the session's warehouse."""
-    tag = hashlib.sha1((feeds_root if ":" in feeds_root else os.path.abspath(feeds_root)).encode()).hexdigest()[:12]
-    name = os.path.basename(feeds_root.rstrip("/")) or "feeds"
-    return f"{warehouse_root(spark)}/feature_store/{name}-{tag}"
-
-
 def new_run(store: str) -> tuple[str, str]:
     """(run id, run folder): ids sort by start time, the random part keeps them unique."""
-    run_id = dt.datetime.now(dt.timezone.utc).strftime("%Y%m%dT%H%M%S%f") + "-" + uuid.uuid4().hex[:8]
+    run_id = new_version()
     return run_id, f"{store}/runs/{run_id}"
 
 
@@ -121,6 +112,7 @@ def build_feature_store(
     """
     store = store or store_root(spark, feeds_root)
     run_id, run = new_run(store)
+    reflects = feeds_tag(spark, feeds_root, settings)
 
     staged_root = f"{run}/staging"
     stage_feeds(spark, feeds_root, staged_root).collect()
@@ -143,6 +135,8 @@ def build_feature_store(
 
     _built(m, "features_claim", "features_provider")
     _record(spark, store, run_id, feeds_root)
+    # From now on, other jobs read these layers instead of making their own.
+    Catalog(spark, store).record(reflects, {name: (f"{run}/{name}", df) for name, df in m.kept.items()})
     return run
 
 

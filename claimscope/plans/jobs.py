@@ -2,13 +2,15 @@
 
 `feeds_root` is a folder holding the raw feeds as `<feed>.parquet`. These are the
 entry points a scheduler or notebook calls; each builds what it needs through
-`ClaimsModel` with default `Settings`.
+`ClaimsModel` with default `Settings`. Layers are stored under the session's warehouse folder: while
+the feeds stay the same, later jobs read them and compute nothing twice.
 """
 
 from __future__ import annotations
 
 import datetime as dt
 import re
+from collections.abc import Sequence
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -28,19 +30,21 @@ from claimscope.operators import quality as qa
 from claimscope.operators import rollups as ru
 from claimscope.operators import rules as rl
 from claimscope.plans import build
-from claimscope.plans.model import ClaimsModel
+from claimscope.plans import updates
+from claimscope.plans.model import ClaimsModel, stored_model
 from claimscope.sources.feeds import BENEFICIARIES, LABELS, load_feeds
 from claimscope.sources.tables import publish_views
 
 
-def _m(spark: SparkSession, root: str, gates: bool = False) -> ClaimsModel:
+def _m(spark: SparkSession, root: str, gates: bool = False, renew: Sequence[str] = ()) -> ClaimsModel:
     """The model of one feed folder.
 
     The curation and fact jobs run with the key gates on, so they stop (raising
     `LoadStopped`) on a NULL or repeated key or a claim id in both feeds, as the
     build does. Analysis jobs read the curated frames as they are; the build
-    (`feature_store_build`) gates every layer before it publishes anything."""
-    return ClaimsModel(spark, root, gates=gates)
+    (`feature_store_build`) gates every layer before it publishes anything. Jobs that publish a
+    table `renew` it: each run replaces the stored one."""
+    return stored_model(spark, root, gates=gates, renew=renew)
 
 
 # curation and the fact ----------------------------------------------------------
@@ -61,7 +65,7 @@ def curate_outpatient(spark: SparkSession, root: str) -> DataFrame:
 
 
 def claim_fact(spark: SparkSession, root: str) -> DataFrame:
-    return _m(spark, root, gates=True).fact
+    return _m(spark, root, gates=True, renew=["claim_fact"]).fact
 
 
 def claim_with_dims(spark: SparkSession, root: str) -> DataFrame:
@@ -84,7 +88,7 @@ def entity_claim_count(spark: SparkSession, root: str) -> DataFrame:
 # claim features and rules -----------------------------------------------------
 def claim_features(spark: SparkSession, root: str) -> DataFrame:
     m = _m(spark, root)
-    return m.keep("claim_features", fe.claim_features(m.featured))
+    return m.keep("claim_features", lambda: fe.claim_features(m.featured))
 
 
 def exact_duplicates(spark: SparkSession, root: str) -> DataFrame:
@@ -121,7 +125,7 @@ def provider_flags(spark: SparkSession, root: str) -> DataFrame:
 
 # rollups ----------------------------------------------------------------------
 def provider_monthly(spark: SparkSession, root: str) -> DataFrame:
-    return _m(spark, root).monthly
+    return _m(spark, root, renew=["provider_monthly"]).monthly
 
 
 def provider_daily(spark: SparkSession, root: str) -> DataFrame:
@@ -191,11 +195,24 @@ def top_op_outliers(spark: SparkSession, root: str) -> DataFrame:
 
 # feature tables -------------------------------------------------------------------
 def features_provider(spark: SparkSession, root: str) -> DataFrame:
-    return _m(spark, root).features_provider
+    return _m(spark, root, renew=["features_provider"]).features_provider
 
 
 def features_claim(spark: SparkSession, root: str) -> DataFrame:
-    return _m(spark, root).features_claim
+    return _m(spark, root, renew=["features_claim"]).features_claim
+
+
+FEATURE_TABLES = ("features_claim", "features_provider")
+
+
+def feature_slice(
+    spark: SparkSession, root: str, table: str = "features_claim",
+    columns: Sequence[str] = ("claimid", "claim_type", "reimb_amt", "deductible_paid", "los_days", "dx_count", "px_count"),
+) -> DataFrame:
+    """The given columns of a stored feature table, one row per row of it. The table is made only if it is not stored yet."""
+    if table not in FEATURE_TABLES:
+        raise ValueError(f"unknown feature table {table}; there are {', '.join(FEATURE_TABLES)}")
+    return getattr(_m(spark, root), table).select(*columns)
 
 
 def holdout_features(spark: SparkSession, root: str) -> DataFrame:
@@ -441,7 +458,7 @@ def table_inventory(spark: SparkSession, root: str) -> DataFrame:
 def beneficiary_profile(spark: SparkSession, root: str) -> DataFrame:
     """Patient mix per provider; the profile of every beneficiary is written as a table of its own."""
     m = _m(spark, root)
-    return pa.provider_patient_mix(m.fact, m.keep("beneficiary_profile", pa.beneficiary_profile(m.benes)))
+    return pa.provider_patient_mix(m.fact, m.keep("beneficiary_profile", lambda: pa.beneficiary_profile(m.benes)))
 
 
 def claim_conflicts(spark: SparkSession, root: str) -> DataFrame:
@@ -459,27 +476,32 @@ def physician_network(spark: SparkSession, root: str) -> DataFrame:
 
 
 def holdout_fraud_scores(spark: SparkSession, root: str) -> DataFrame:
-    """Fraud probability of every roster provider; the fitted model is written as table `fraud_model`."""
-    m = _m(spark, root)
-    model = m.keep("fraud_model", fm.fit(m.features_provider, m.roster))
+    """Fraud probability of every roster provider; the fitted model is stored as table `fraud_model`."""
+    m = _m(spark, root, renew=["fraud_model"])
+    model = m.keep("fraud_model", lambda: fm.fit(m.features_provider, m.roster))
     return fm.score(ft.holdout_features(m.roster, m.features_provider), model)
 
 
+def scored_roster(spark: SparkSession, root: str, roster: DataFrame) -> DataFrame:
+    """Fraud probability of the providers of another roster, by the model that `holdout_fraud_scores` stored last."""
+    m = _m(spark, root)
+    return fm.score(ft.holdout_features(roster, m.features_provider), m.catalog.read("fraud_model"))
+
+
 # later claims and SQL over the layers ---------------------------------------------
 def monthly_refresh(spark: SparkSession, root: str, cutoff: dt.datetime = dt.datetime(2017, 1, 1, tzinfo=dt.timezone.utc)) -> DataFrame:
-    """Refresh the monthly rollup of the claims loaded before `cutoff` with those loaded since; the rows that changed.
+    """Store the monthly rollup of the claims loaded before `cutoff`, refresh it with those loaded since; the rows that changed.
 
-    Only the provider months that the later claims touch are computed again. The refreshed rollup is written as
-    table `provider_monthly_refreshed` beside the stored one.
-    """
-    earlier, later = _m(spark, root), _m(spark, root)
+    Only the months that the later claims touch are written again, and no other table."""
+    m = _m(spark, root)
     before = F.coalesce(F.col("loaded_at") < F.lit(cutoff), F.lit(False))
-    for m, loaded in ((earlier, before), (later, ~before)):
-        m.pin("raw_ip", m.raw_ip.where(loaded))
-        m.pin("raw_op", m.raw_op.where(loaded))
-    again = earlier.keep("provider_monthly_again", ru.touched_months(earlier.fact, later.fact))
-    earlier.keep("provider_monthly_refreshed", ru.refreshed_months(earlier.monthly, again), ("month_start",), ("provider",))
-    return ru.changed_months(earlier.monthly, again)
+    updates.store_months(m, before, f"{m.reflects} before {cutoff}")
+    return updates.refresh_months(m, ~before)
+
+
+def feature_store_deliveries(spark: SparkSession, root: str) -> DataFrame:
+    """Build the feature store from one delivery of claims per year, late claims included; what each delivery changed."""
+    return updates.apply_deliveries(spark, root)
 
 
 LAYERS = {

@@ -57,11 +57,6 @@ def publish_views(spark: SparkSession, tables: dict[str, DataFrame]) -> list[str
     return sorted(tables)
 
 
-def feature_slice(spark: SparkSession, root: str, name: str, columns: Sequence[str] | None = None) -> DataFrame:
-    """A published feature table, whole or projected (the projection reaches the scan)."""
-    return read_table(spark, root, name, columns)
-
-
 def table_inventory(spark: SparkSession, root: str, names: Iterable[str]) -> DataFrame:
     """(name, exists, rows, bytes) for each table; rows and bytes are NULL when it is absent.
 

@@ -1,11 +1,8 @@
 import os
 
-from pyspark.sql import functions as F
-
-from claimscope.operators import fraud_model, rollups
+from claimscope.operators import fraud_model
 from claimscope.operators.feature_tables import PROVIDER_FEATURE_COLUMNS
 from claimscope.plans import build, jobs
-from claimscope.plans.model import ClaimsModel
 from claimscope.sources.feeds import read_feed_csv
 
 import numpy as np
@@ -30,20 +27,6 @@ def test_csv_values_come_back_unchanged(spark, scratch_dir):
     assert staged.count() == len(values)
 
 
-def test_refreshed_rollup_equals_a_rollup_of_all_claims(spark, data_dir):
-    m = ClaimsModel(spark, os.path.join(data_dir, "sf0.001"), gates=False)
-    part = F.abs(F.hash("claimid")) % 10
-    earlier, later = m.fact.where(part < 9), m.fact.where(part >= 8)  # a tenth arrives twice
-    stored = rollups.provider_monthly(earlier)
-    again = rollups.touched_months(earlier, later)
-    whole = rollups.provider_monthly(m.fact)
-    refreshed = rollups.refreshed_months(stored, again)
-    assert refreshed.exceptAll(whole).count() == 0 and refreshed.count() == whole.count()
-    changed = rollups.changed_months(stored, again)
-    gained = changed.agg(F.sum(F.col("claims_after") - F.col("claims_before"))).first()[0]
-    assert gained == m.fact.where((part == 9) & F.col("claim_start").isNotNull()).count()
-
-
 def test_views_answer_the_callers_sql(spark, data_dir):
     root = os.path.join(data_dir, "sf0.001")
     rows = jobs.published_views(spark, root, "SELECT count(*) AS n FROM inpatient_claims i LEFT SEMI JOIN curate_inpatient c ON trim(i.claimid) = c.claimid")
