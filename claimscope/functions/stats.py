@@ -1,9 +1,9 @@
 """Exact, distributed order statistics: quantiles with linear interpolation and average ranks.
 
 Both work on value counts: rows are first aggregated to one row per (group,
-value) with map-side combining, so a window only ever sorts the distinct
-values of one group (bounded by the value domain, e.g. the cents of an amount
-or the number of providers), never the raw rows of a hot group. Quantiles
+value) with map-side combining. Each group's values are cut into ranges, which are
+sorted and summed up in tasks of their own; the few sums per range then tell how many values
+lie ahead of it. So neither a hot group nor one of very many values lands in one task. Quantiles
 interpolate at position p * (n - 1) of the sorted values, like
 PERCENTILE_CONT.
 """
@@ -15,7 +15,11 @@ from collections.abc import Sequence
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
+from claimscope.functions.joins import join_null_safe
+
 _GROUP = "_grp"
+#: Ranges per factor of e in value, and the value from which ranges widen in proportion.
+RANGES, FINEST = 64, 1e-6
 
 
 def _groups(by: Sequence[str]) -> list[str]:
@@ -30,12 +34,22 @@ def value_counts(df: DataFrame, value: str | Column, by: Sequence[str] = (), wei
     return src.where(v.isNotNull()).groupBy(*_groups(by), v.alias("_v")).agg(w.alias("_w"))
 
 
+def value_range(v: Column) -> Column:
+    """The number of a value's range: it never falls as the value rises, and needs no look at the data. NaN comes last."""
+    spread = F.signum(v) * F.log1p(F.abs(v) / FINEST) * RANGES
+    return F.when(F.isnan(v), F.lit(2**63 - 1)).otherwise(F.floor(spread))
+
+
 def _with_positions(vc: DataFrame, by: Sequence[str]) -> DataFrame:
-    whole = Window.partitionBy(*_groups(by))
-    before = whole.orderBy("_v").rowsBetween(Window.unboundedPreceding, -1)
-    return vc.withColumn("_n", F.sum("_w").over(whole)).withColumn(
-        "_before", F.coalesce(F.sum("_w").over(before), F.lit(0))
-    )
+    """Add _n, the size of the group, and _before, how many of its values are smaller."""
+    keys = [*_groups(by), "_range"]
+    vc = vc.withColumn("_range", value_range(F.col("_v")))
+    group = Window.partitionBy(*_groups(by))
+    ahead = F.coalesce(F.sum("_in").over(group.orderBy("_range").rowsBetween(Window.unboundedPreceding, -1)), F.lit(0))
+    ranges = vc.groupBy(*keys).agg(F.sum("_w").alias("_in")).select(*keys, F.sum("_in").over(group).alias("_n"), ahead.alias("_ahead"))
+    inside = F.sum("_w").over(Window.partitionBy(*keys).orderBy("_v").rowsBetween(Window.unboundedPreceding, -1))
+    counted = vc.withColumn("_inside", F.coalesce(inside, F.lit(0)))
+    return join_null_safe(counted, ranges, keys).withColumn("_before", F.col("_ahead") + F.col("_inside")).drop("_range", "_ahead", "_inside")
 
 
 def quantiles(

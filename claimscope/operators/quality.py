@@ -101,9 +101,13 @@ def placeholder_codes(feeds: dict[str, DataFrame], tokens: Sequence[str] = TOKEN
     ])
 
 
-def _bad_date(c: str, tokens: Sequence[str]) -> Column:
+def _is_bad_date(c: str, tokens: Sequence[str]) -> Column:
     v = F.col(c)
-    return F.count_if(v.isNotNull() & ~is_token(c, tokens) & ~v.rlike(ISO_DATE_SHAPE))
+    return v.isNotNull() & ~is_token(c, tokens) & ~v.rlike(ISO_DATE_SHAPE)
+
+
+def _bad_date(c: str, tokens: Sequence[str]) -> Column:
+    return F.count_if(_is_bad_date(c, tokens))
 
 
 def bad_date_formats(feeds: dict[str, DataFrame], tokens: Sequence[str] = TOKENS) -> DataFrame:
@@ -144,22 +148,51 @@ REPORT_ROWS = [
 DATE_CHECK_TABLE = "multiple tables"
 
 
+def _keyed_counts(df: DataFrame, keys: dict[str, str], counts: dict[str, Column]) -> DataFrame:
+    """(kind, key, rows, counts...): rows per value of each key column, and every count summed up per value of the first one.
+
+    One pass over `df` serves the key checks and the row-level counts alike."""
+    first = next(iter(keys))
+    each = F.explode(F.array(*[F.struct(F.lit(kind).alias("kind"), F.col(c).alias("key")) for kind, c in keys.items()]))
+    rows = df.select(*[c.cast(LongType()).alias(name) for name, c in counts.items()], each.alias("at"))
+    sums = [F.coalesce(F.sum(F.when(F.col("at.kind") == first, F.col(name))), F.lit(0)).alias(name) for name in counts]
+    return rows.groupBy("at.kind", "at.key").agg(F.count(F.lit(1)).alias("rows"), *sums)
+
+
 def staging_report(feeds: dict[str, DataFrame], tokens: Sequence[str] = TOKENS) -> DataFrame:
-    """The 23-row raw audit: duplicates, orphans, placeholders and date shapes, ordered by test."""
-    counts = _stack([
-        duplicate_keys(feeds[BENEFICIARIES], feeds[LABELS]),
-        orphan_keys(feeds),
-        placeholder_ids(feeds, tokens),
-        placeholder_codes(feeds, tokens),
-        bad_date_formats(feeds, tokens),
-    ])
-    table = F.lit(DATE_CHECK_TABLE)
-    issue = F.lit("bad_date_format_regex")
-    for test, tbl, iss in REPORT_ROWS:
-        table = F.when(F.col("check") == test, F.lit(tbl)).otherwise(table)
-        issue = F.when(F.col("check") == test, F.lit(iss)).otherwise(issue)
-    return counts.select(
-        F.col("check").alias("test"), table.alias("table_name"), issue.alias("issue"), F.col("n").cast(LongType())
+    """The 23-row raw audit: duplicates, orphans, placeholders and date shapes, ordered by test. Each claim feed is read once."""
+    def token(c: str) -> Column:
+        return F.coalesce(is_token(c, tokens), F.lit(False))
+
+    def total(counts: DataFrame, found: dict[str, Column]) -> DataFrame:
+        names = [c for c in counts.columns if c not in ("kind", "key", "rows", "known")]
+        return _long(counts, found | {c: F.coalesce(F.sum(c), F.lit(0)) for c in names})
+
+    benes = _keyed_counts(feeds[BENEFICIARIES], {"bene": "beneid"}, {
+        "placeholder_beneid_beneficiary": token("beneid"), "bad_dob_bene": _is_bad_date("dob", tokens), "bad_dod_bene": _is_bad_date("dod", tokens),
+    })
+    labels = _keyed_counts(feeds[LABELS], {"provider": "provider"}, {})
+    known = benes.select("kind", "key").unionAll(labels.select("kind", "key")).withColumn("known", F.lit(True))
+    parts = [
+        total(benes, {"dup_beneid_in_beneficiary": F.count_if(F.col("rows") > 1)}),
+        total(labels, {"dup_provider_in_train": F.count_if(F.col("rows") > 1)}),
+    ]
+    dates = {INPATIENT: ("claimstartdt", "claimenddt", "admissiondt", "dischargedt"), OUTPATIENT: ("claimstartdt", "claimenddt")}
+    for feed, tag in ((INPATIENT, "ip"), (OUTPATIENT, "op")):
+        claims = _keyed_counts(feeds[feed], {"bene": "beneid", "provider": "provider"}, {
+            f"placeholder_provider_{tag}": token("provider"), f"placeholder_claimid_{tag}": token("claimid"),
+            f"placeholder_dx_{tag}": _distinct_tokens_held(DX_SLOTS, tokens), f"placeholder_px_{tag}": _distinct_tokens_held(PX_SLOTS, tokens),
+            **{f"bad_{c}_{tag}": _is_bad_date(c, tokens) for c in dates[feed]},
+        })
+        # One row per key value, so a key that holds many claims is no hot partition; NULL matches nothing.
+        claims = claims.join(known, ["kind", "key"], "left")
+        orphan = {kind: F.coalesce(F.sum(F.when(F.col("known").isNull() & (F.col("kind") == kind), F.col("rows"))), F.lit(0)) for kind in ("bene", "provider")}
+        parts.append(total(claims, {f"orphan_{kind}_in_{feed.removesuffix('_claims')}": n for kind, n in orphan.items()}))
+    named = {test: (table, issue) for test, table, issue in REPORT_ROWS}
+    tests = F.create_map(*[x for test, row in named.items() for x in (F.lit(test), F.array(*map(F.lit, row)))])
+    other = F.array(F.lit(DATE_CHECK_TABLE), F.lit("bad_date_format_regex"))
+    return _stack(parts).withColumn("about", F.coalesce(tests[F.col("check")], other)).select(
+        F.col("check").alias("test"), F.col("about")[0].alias("table_name"), F.col("about")[1].alias("issue"), "n",
     ).orderBy("test")
 
 

@@ -63,3 +63,9 @@ def test_missing_profile_orders_by_count(spark):
     df = spark.createDataFrame([(1, None, None), (None, None, 3), (3, None, 4)], "a int, b int, c int")
     rows = [tuple(r) for r in quality.missing_profile(df).collect()]
     assert rows == [("b", 3, 100.0), ("a", 1, 33.33), ("c", 1, 33.33)]
+
+
+def test_staging_report_reads_each_claim_feed_once(spark, data_dir, capsys):
+    jobs.staging_report(spark, os.path.join(data_dir, "odd")).explain("formatted")
+    plan = capsys.readouterr().out
+    assert [plan.count(f"{feed}.parquet]") for feed in ("inpatient_claims", "outpatient_claims")] == [1, 1]
