@@ -100,7 +100,7 @@ def rare_keys(left: DataFrame, similarity: float, held: Callable[[DataFrame], Da
     """The texts of `left` under their rarest shingles, so many that two alike texts have one in common.
 
     Alike texts share at least `similarity` of the shingles of each, so they cannot differ in all of the others
-    and one more. Shingles of a common line or template are the last to be taken."""
+    and one more. Shingles of a common line or template are the last to be taken. `rank` counts a text's shingles from the rarest."""
     def split(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
         for batch in batches:
             for node, tag, text in zip(batch["node"], batch["tag"], batch["text"]):
@@ -112,17 +112,28 @@ def rare_keys(left: DataFrame, similarity: float, held: Callable[[DataFrame], Da
     shared = parts.groupBy("key").agg(F.count(F.lit(1)).alias("texts"))
     rank = F.row_number().over(Window.partitionBy("node", "tag").orderBy("texts", "key"))
     rare = parts.join(shared, "key").withColumn("rank", rank).filter(F.col("rank") <= F.col("size") - F.ceil(similarity * F.col("size") - 1e-6) + 1)
-    return saved(rare.filter("texts > 1").join(nodes, "node").select("key", "node", "size", "component", "texts"), "rare")
+    return saved(rare.filter("texts > 1").join(nodes, "node").select("key", "node", "size", "component", "texts", "rank"), "rare")
 
 
 def all_pairs(left: DataFrame, similarity: float) -> DataFrame:
-    """All texts under a key with each other across components; a crowded key is spread over tasks in blocks."""
+    """The texts of `rare_keys` that can be alike, across components; a crowded key is spread over tasks in blocks.
+
+    Two alike texts meet under the rarest shingle that they share. It leaves each of them enough shingles, itself included,
+    for all that they must have in common, which is at least `common` of both sizes together. The shorter text
+    must share more of its own, so it is only looked for under fewer keys. A line or passage that is common to many
+    texts, but not enough to make them alike, lies behind these bounds and pairs none of them."""
+    common = similarity / (1 + similarity)
     blocks = F.ceil(F.col("texts") / BLOCK).cast("int")
     own, each = F.pmod(F.hash("node"), blocks), F.explode(F.sequence(F.lit(0), blocks - 1))
-    rows = left.select("key", "node", "size", "component", own.alias("row"), each.alias("column"))
-    columns = left.select("key", F.struct("node", "size", "component").alias("peer"), own.alias("column"), each.alias("row"))
-    pairs = rows.join(columns, ["key", "row", "column"]).filter("node < peer.node AND component <> peer.component")
-    return ordered(pairs, similarity)
+    rows = left.select("key", "node", "size", "component", "rank", own.alias("row"), each.alias("column"))
+    shorter = left.filter(F.col("size") - F.col("rank") + 1 >= 2 * common * F.col("size") - 1e-6)
+    columns = shorter.select("key", F.struct("node", "size", "component", "rank").alias("peer"), own.alias("column"), each.alias("row"))
+    behind = F.least(F.col("size") - F.col("rank"), F.col("peer.size") - F.col("peer.rank")) + 1
+    may = (
+        (F.struct("size", "node") > F.struct("peer.size", "peer.node")) & (F.col("component") != F.col("peer.component"))
+        & (behind >= common * (F.col("size") + F.col("peer.size")) - 1e-6)
+    )
+    return ordered(rows.join(columns, ["key", "row", "column"]).filter(may), similarity)
 
 
 def alike_pairs(pairs: DataFrame, texts: DataFrame, read: Callable[[str], np.ndarray], alike: Callable[[np.ndarray, np.ndarray], bool]) -> DataFrame:

@@ -1,7 +1,9 @@
 import random
 
 from claimscope.llm.components import components
+from claimscope.llm import banding
 from claimscope.llm.near_dedup import near_duplicates
+from claimscope.llm.shingles import WordHashes, aligned_similarity, labelled, shingles
 
 
 def made_up_text(pick, n):
@@ -60,6 +62,29 @@ def test_pairs_among_many_texts_of_one_template(spark):
     assert {r.doc_id: r.class_id for r in near_duplicates(spark.createDataFrame(rows, "doc_id long, text string")).collect()} == want
 
 
+def test_groups_match_a_comparison_of_all_pairs(spark, monkeypatch):
+    """Texts of all lengths around one common passage, which makes up a tenth to nearly all of them."""
+    pick = random.Random(6)
+    common, rows = made_up_text(pick, 70), []
+    for k in range(0, 260, 2):
+        text = f"{common} {made_up_text(pick, pick.choice([3, 8, 12, 16, 20, 40, 300]))}"
+        rows += [(k, text), (k + 1, edited(pick, text, pick.randrange(4)))]
+    pairs = []
+    original = banding.all_pairs
+    monkeypatch.setattr(banding, "all_pairs", lambda *args: pairs.append(original(*args)) or pairs[-1])
+    got = {r.doc_id: r.class_id for r in near_duplicates(spark.createDataFrame(rows, "doc_id long, text string")).collect()}
+    hashes = WordHashes()
+    read = [labelled(shingles(hashes.of(text))) for _, text in rows]
+    group = list(range(len(rows)))
+    for a in range(len(rows)):
+        for b in range(a):
+            if group[a] != group[b] and aligned_similarity(read[b], read[a], 0.8) >= 0.8:
+                low, high = sorted((group[a], group[b]))
+                group = [low if g == high else g for g in group]
+    assert got == dict(enumerate(group))
+    assert len(set(group)) > 50 and pairs and pairs[0].count() < 3 * len(rows)
+
+
 def test_no_documents(spark):
     assert near_duplicates(spark.createDataFrame([], "doc_id long, text string")).count() == 0
 
