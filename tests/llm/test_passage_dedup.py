@@ -42,3 +42,14 @@ def test_repeats_in_short_lines_and_inside_longer_lines(spark):
 def test_no_documents(spark):
     docs = spark.createDataFrame([], "doc_id long, text string")
     assert repeated_passages(docs).count() == 0 and without_repeats(docs).count() == 0
+
+
+def test_one_document_with_a_repeated_paragraph_and_a_repeat_inside_a_line(spark):
+    pick = random.Random(3)
+    whole, inner = passage(pick), passage(pick, 60)
+    rows = [(1, f"{whole}\n{passage(pick, 100)} {inner} {passage(pick, 90)}"), (2, f"{whole}\n{passage(pick, 200)} {inner} {passage(pick, 80)}")]
+    cleaned = {r.doc_id: r.text for r in without_repeats(spark.createDataFrame(rows, "doc_id long, text string")).collect()}
+    own = rows[1][1].split("\n")[1].split()
+    left = cleaned[2].split()
+    assert cleaned[1] == rows[0][1] and whole not in cleaned[2]
+    assert left[:200] == own[:200] and left[-80:] == own[-80:] and len(left) <= len(own) - 30
