@@ -1,16 +1,20 @@
 """Write pages as WARC archives in which equal payloads are stored once, and read archives back.
 
 Only the page ids, sizes and SHA-1 digests are shuffled to find equal payloads. The page with the largest
-id keeps the payload as a `response`; the others become `revisit` records that refer to it. Archives are
-written by Spark's text writer, one record per row with the record's closing blank lines as the row
-separator, so a lost executor's files are written again and only finished ones appear.
+id keeps the payload as a `response`; the others become `revisit` records that refer to it. Payloads are
+shuffled once, to meet that decision and to fill files of even size. Archives are written by Spark's text
+writer, one record per row with the record's closing blank lines as the row separator, so a lost executor's
+files are written again and only finished ones appear. By default each file is one gzip stream.
 """
 
 from __future__ import annotations
 
+import gzip
 import hashlib
+import io
 import re
 from collections.abc import Iterator
+from typing import BinaryIO
 
 import pandas as pd
 from pyspark.sql import Column, DataFrame, SparkSession
@@ -20,8 +24,8 @@ from claimscope.llm.tables import saved
 
 #: Smaller payloads are always stored: a revisit record would save nothing.
 MIN_REVISIT_BYTES = 1_000
-#: Payload bytes aimed at in one archive file.
-FILE_BYTES = 48_000_000
+#: Payload bytes aimed at in one archive file. Beyond MANY_FILES files they grow, up to LARGE_FILE_BYTES.
+FILE_BYTES, LARGE_FILE_BYTES, MANY_FILES = 48_000_000, 1_000_000_000, 20_000
 CRLF = "\r\n"
 REVISIT_PROFILE = "http://netpreserve.org/warc/1.1/revisit/identical-payload-digest"
 
@@ -69,35 +73,49 @@ def record(page_id: Column, url: Column, html: Column, size: Column, digest: Col
     )
 
 
-def write_archives(pages: DataFrame, folder: str, min_bytes: int = MIN_REVISIT_BYTES, file_bytes: int = FILE_BYTES) -> None:
+def file_count(total: int, file_bytes: int = FILE_BYTES) -> int:
+    """Archive files for `total` payload bytes."""
+    return 1 + total // max(file_bytes, min(total // MANY_FILES, LARGE_FILE_BYTES))
+
+
+def row_key(page_id: Column, digest: Column) -> Column:
+    """One key for page id and payload, so that a single shuffle serves both the join and the files."""
+    return F.sha1(F.concat(F.coalesce(page_id.cast("string"), F.lit("")), F.lit(":"), digest).cast("binary"))
+
+
+def write_archives(
+    pages: DataFrame, folder: str, min_bytes: int = MIN_REVISIT_BYTES, file_bytes: int = FILE_BYTES, compression: str = "gzip",
+) -> None:
     """Write one record per row of `pages` (page_id, url, html) into new WARC files under `folder`.
 
     A NULL html is an empty payload. Rows that repeat a page id are matched with every row of that id that
-    has the same payload only once; a page without an id is stored whole."""
+    has the same payload only once; a page without an id is stored whole. `compression` is gzip or none."""
     resolved = saved(resolve_revisits(pages, min_bytes).dropDuplicates(["page_id", "payload_digest"]), "warc-resolved")
-    total = resolved.agg(F.sum("payload_bytes")).first()[0] or 0
+    files = file_count(resolved.agg(F.sum("payload_bytes")).first()[0] or 0, file_bytes)
     html = F.coalesce("html", F.lit(""))
-    texts = pages.select(F.col("page_id").alias("page"), "url", html.alias("html"), F.sha1(html.cast("binary")).alias("digest"))
-    texts = texts.repartition(1 + total // file_bytes, "page")
-    joined = texts.join(resolved, F.col("page").eqNullSafe(F.col("page_id")) & (F.col("digest") == F.col("payload_digest")))
-    joined.select(
-        record(F.col("page"), F.col("url"), F.col("html"), F.col("payload_bytes"), F.col("digest"), F.col("refers_to")).alias("value")
-    ).write.option("lineSep", CRLF * 2).text(folder)
-
-
-def records(content: bytes) -> Iterator[tuple[dict[str, str], memoryview]]:
-    """Headers (lower-case names) and block of every record of an archive file."""
-    at, view = 0, memoryview(content)
-    while at < len(content):
-        end = content.index(b"\r\n\r\n", at)
-        lines = content[at:end].decode("utf-8").split(CRLF)
-        if not re.fullmatch(r"WARC/1\.\d", lines[0]):
-            raise ValueError(f"no WARC record at byte {at}")
-        headers = {name.lower(): value.strip() for name, _, value in (x.partition(":") for x in lines[1:])}
-        start = end + 4
-        size = int(headers["content-length"])
-        yield headers, view[start : start + size]
-        at = start + size + 4
+    texts = pages.select(F.col("page_id").alias("page"), "url", html.alias("html"), row_key(F.col("page_id"), F.sha1(html.cast("binary"))).alias("key"))
+    decided = resolved.withColumn("key", row_key(F.col("page_id"), F.col("payload_digest")))
+    joined = texts.repartition(files, "key").join(decided.repartition(files, "key"), "key")
+    joined.select(record(
+        F.col("page"), F.col("url"), F.col("html"), F.col("payload_bytes"), F.col("payload_digest"), F.col("refers_to"),
+    ).alias("value")).write.option("lineSep", CRLF * 2).option("compression", compression).text(folder)
+
+
+def records(content: bytes) -> Iterator[tuple[dict[str, str], bytes]]:
+    """Headers (lower-case names) and block of every record of an archive file, plain or gzip; one record
+    at a time is unpacked."""
+    file: BinaryIO = io.BytesIO(content)
+    if content[:2] == b"\x1f\x8b":
+        file = io.BufferedReader(gzip.GzipFile(fileobj=file))
+    while first := file.readline():
+        if not re.fullmatch(rb"WARC/1\.\d\r\n", first):
+            raise ValueError(f"no WARC record starts with {first[:40]!r}")
+        headers = {}
+        while (line := file.readline()).strip():
+            name, _, value = line.decode("utf-8").partition(":")
+            headers[name.lower()] = value.strip()
+        yield headers, file.read(int(headers["content-length"]))
+        file.read(4)
 
 
 def read_archives(spark: SparkSession, folder: str) -> DataFrame:
@@ -116,8 +134,8 @@ def read_archives(spark: SparkSession, folder: str) -> DataFrame:
                 for headers, block in records(content):
                     kind, size, digest = headers["warc-type"], None, None
                     if kind == "response":
-                        head = bytes(block[:4096]).index(b"\r\n\r\n") + 4
-                        size, digest = len(block) - head, hashlib.sha1(block[head:]).hexdigest()
+                        head = block.index(b"\r\n\r\n") + 4
+                        size, digest = len(block) - head, hashlib.sha1(memoryview(block)[head:]).hexdigest()
                     rows.append((number(headers["warc-record-id"]), kind, number(headers.get("warc-refers-to")), size, digest))
                 table = pd.DataFrame(rows, columns=["page_id", "record_type", "refers_to", "payload_bytes", "payload_digest"])
                 yield table.astype({"page_id": "Int64", "refers_to": "Int64", "payload_bytes": "Int64"})

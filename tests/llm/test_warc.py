@@ -1,7 +1,9 @@
 import hashlib
 import os
 
-from claimscope.llm.warc import read_archives, records, write_archives
+import pytest
+
+from claimscope.llm.warc import file_count, read_archives, records, write_archives
 
 LONG = "<p>é " + "payload " * 200
 # Made up for the test: payloads that look like archive records, line breaks in addresses, copies.
@@ -22,17 +24,18 @@ def expected(pages, least=1000):
     return sorted(rows, key=str)
 
 
-def test_round_trip(spark, scratch_dir):
+@pytest.mark.parametrize("compression", ["gzip", "none"])
+def test_round_trip(spark, scratch_dir, compression):
     pages = spark.createDataFrame([(*p, "x") for p in PAGES], "page_id long, url string, html string, digest string")
     folder = os.path.join(scratch_dir, "archives")
-    write_archives(pages, folder, file_bytes=3000)
+    write_archives(pages, folder, file_bytes=3000, compression=compression)
     assert sorted((tuple(r) for r in read_archives(spark, folder).collect()), key=str) == expected(PAGES)
     stored = {}
     for name in os.listdir(folder):
         if name.startswith("part-"):
             with open(os.path.join(folder, name), "rb") as f:
                 for headers, block in records(f.read()):
-                    stored[headers["warc-record-id"]] = bytes(block).partition(b"\r\n\r\n")[2]
+                    stored[headers["warc-record-id"]] = block.partition(b"\r\n\r\n")[2]
     assert stored["<urn:page:5>"] == LONG.encode() and stored["<urn:page:1>"] == b""
     assert stored["<urn:page:13>"] == b"" and stored["<urn:page:12>"] == PAGES[8][2].encode()
 
@@ -49,3 +52,16 @@ def test_no_pages(spark, scratch_dir):
     folder = os.path.join(scratch_dir, "archives")
     write_archives(spark.createDataFrame([], "page_id long, url string, html string"), folder)
     assert read_archives(spark, folder).count() == 0
+
+
+def test_a_very_long_page(spark, scratch_dir):
+    text = "é<p>\r\n\r\n" * 1_000_000
+    folder = os.path.join(scratch_dir, "archives")
+    pages = [(1, "u", text), (2, "u", text), (3, "u", text + ".")]
+    write_archives(spark.createDataFrame(pages, "page_id long, url string, html string"), folder)
+    assert sorted((tuple(r) for r in read_archives(spark, folder).collect()), key=str) == expected(pages)
+
+
+def test_files_stay_small_and_then_few():
+    assert file_count(0) == 1 and file_count(10 * 48_000_000) == 11
+    assert file_count(10**14) == 100_001 and file_count(2 * 10**12) < 42_000
