@@ -5,8 +5,9 @@ from __future__ import annotations
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql.types import DateType, LongType, StringType
-from claimscope.operators import claims_sql
 
+from claimscope.functions.joins import join_dimension
+from claimscope.operators import claims_sql
 from claimscope.operators.curate import DX, PX, LoadStopped
 
 FACT_COLUMNS = [
@@ -46,12 +47,12 @@ def require_disjoint_feeds(ip: DataFrame, op: DataFrame) -> None:
 def claim_with_dims(fact: DataFrame, labels: DataFrame, benes: DataFrame) -> DataFrame:
     """Every fact claim with its provider's label and nine beneficiary attributes (left joins).
 
-    Both dimensions are unique on their key, so no claim is dropped or repeated.
-    The adaptive planner broadcasts a dimension when its measured size allows it.
+    Both dimensions are unique on their key, so no claim is dropped or repeated. Claims of
+    a provider or beneficiary with very many of them are dealt over several tasks.
     """
     lab = labels.select("provider", "potential_fraud")
     ben = benes.select("beneid", *BENE_ATTRIBUTES)
-    return fact.join(lab, "provider", "left").join(ben, "beneid", "left").select(
+    return join_dimension(join_dimension(fact, lab, "provider", "claimid"), ben, "beneid", "claimid").select(
         *FACT_COLUMNS, "potential_fraud", *BENE_ATTRIBUTES
     )
 

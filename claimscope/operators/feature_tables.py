@@ -7,6 +7,7 @@ from pyspark.sql import functions as F
 from pyspark.sql.types import IntegerType
 
 from claimscope.config import Settings
+from claimscope.functions.joins import join_dimension
 from claimscope.operators import claims_sql
 from claimscope.operators.features import CLAIM_FEATURE_COLUMNS, claim_feature_exprs
 from claimscope.operators.peers import PEER_NORM_COLUMNS
@@ -34,9 +35,8 @@ def _labels(labels: DataFrame, s: Settings) -> DataFrame:
 def features_claim(scored: DataFrame, labels: DataFrame, s: Settings = Settings()) -> DataFrame:
     """Claim features, the six rule flags and the provider's 0/1 label; one row per fact claim."""
     x = scored.select(*claim_feature_exprs(), *claim_flag_exprs())
-    lab = _labels(labels, s)
-    out = x.join(lab, F.col("provider") == F.col("_l_provider"), "left")
-    return out.select(*CLAIM_TABLE_COLUMNS)
+    lab = _labels(labels, s).withColumnRenamed("_l_provider", "provider")
+    return join_dimension(x, lab, "provider", "claimid").select(*CLAIM_TABLE_COLUMNS)
 
 
 def features_provider(
