@@ -2,8 +2,9 @@
 
 Paragraphs are the long lines of a text and its short lines in a row, joined. Equal paragraphs are merged, the
 rest are banded by MinHash over five-word shingles, colliding ones are compared by exact Jaccard similarity, and
-links are joined into groups. Of each group the first occurrence stays. What repeats word for word inside other
-paragraphs, or across lines, is found by windows that are chosen by their content alone.
+links are joined into groups. Of each group the first occurrence stays. In what is left, long runs of words that
+repeat word for word, inside other paragraphs or across lines, are found by short windows that are chosen by
+their content alone, and followed to their full length.
 """
 
 from __future__ import annotations
@@ -14,22 +15,24 @@ from collections.abc import Iterator
 
 import numpy as np
 import pandas as pd
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from claimscope.llm.banding import linked_groups
 from claimscope.llm.shingles import MIX, SHIFT, WordHashes, shingles
 from claimscope.llm.tables import saved, text_tag
 
-#: Fourteen bands of three hashes miss a pair of similarity 0.8 with probability 0.00004.
-BANDS, ROWS = 14, 3
+#: Ten bands of two hashes miss a pair of similarity 0.8 with probability 0.00004.
+BANDS, ROWS = 10, 2
 SEEDS = np.random.default_rng(2).integers(1, 2**63, BANDS * ROWS, dtype=np.uint64) * np.uint64(2) + np.uint64(1)
 #: Words whose paragraphs are banded in one go.
 GATHERED = 100_000
 #: Shorter paragraphs repeat by chance or by custom (greetings, captions) and are left alone.
 MIN_WORDS = 30
-#: Any run of so many words that repeats holds a chosen window.
+#: Runs of so many words are cut wherever they repeat word for word.
 LONG_RUN = 50
+#: A key that holds more than one in so many rows is hot, so there are never more hot keys than this.
+HOT_SHARE = 1_000
 WORD = re.compile(r"\S+")
 
 
@@ -51,17 +54,23 @@ def paragraph_node(words: np.ndarray) -> int:
     return int.from_bytes(hashlib.blake2b(words.tobytes(), digest_size=8).digest(), "little", signed=True)
 
 
-def chosen_windows(words: np.ndarray, size: int) -> tuple[np.ndarray, np.ndarray]:
-    """First word and hash of the windows of `size` words whose hash is the smallest among their neighbours."""
-    if len(words) < max(size, LONG_RUN):
+def chosen_windows(words: np.ndarray, long_run: int) -> tuple[np.ndarray, np.ndarray]:
+    """First word and hash of short windows, one in every run of `long_run` words: the one with the smallest hash.
+
+    Equal runs choose equal windows at equal places. Neighbouring runs mostly share theirs."""
+    if len(words) < long_run:
         return np.zeros(0, np.int64), np.zeros(0, np.int64)
-    found = shingles(words, size)
-    reach = max(1, LONG_RUN - size + 1)
-    near = np.lib.stride_tricks.sliding_window_view(found, reach)[:, ::-1]
-    starts = np.unique(np.arange(len(near)) + reach - 1 - near.argmin(axis=1))
+    found = shingles(words, window_size(long_run))
+    reach = len(found) - (len(words) - long_run)
+    near = np.lib.stride_tricks.sliding_window_view(found, reach)
+    starts = np.unique(np.arange(len(near)) + near.argmin(axis=1))
     return starts, found[starts].view(np.int64)
 
 
+def window_size(long_run: int) -> int:
+    return max(1, long_run * 2 // 5)
+
+
 def paragraphs(lines: list[np.ndarray], min_words: int) -> Iterator[tuple[int, int, np.ndarray]]:
     """First line, last line and words of every paragraph of at least `min_words` words."""
     first = 0
@@ -74,15 +83,16 @@ def paragraphs(lines: list[np.ndarray], min_words: int) -> Iterator[tuple[int, i
             first = k + 1
 
 
-def repeated_passages(docs: DataFrame, similarity: float = 0.8, min_words: int = MIN_WORDS) -> DataFrame:
-    """Every passage of at least `min_words` words that repeats: doc_id, paragraph and last (its first and last line,
-    from 0), start (its first word in the text, from 0; NULL for a whole paragraph), text_tag, n_words, kept (true
-    for its group's first occurrence), kept_doc_id and kept_paragraph.
+def repeated_passages(docs: DataFrame, similarity: float = 0.8, min_words: int = MIN_WORDS, long_run: int = LONG_RUN) -> DataFrame:
+    """Every passage that repeats: doc_id, paragraph and last (its first and last line, from 0), start (its first
+    word in the text, from 0; NULL for a whole paragraph), text_tag, n_words, kept (true for the first
+    occurrence), kept_doc_id and kept_paragraph (where that is).
 
-    Paragraphs are alike when the Jaccard similarity of their five-word shingles is at least `similarity`; case
-    and white space do not count. The first occurrence is the one with the smallest (doc_id, paragraph); a
-    repeat within one document counts too. NULL and empty texts have no paragraphs. Equal rows of an id repeat
-    each other; only one occurrence of them is kept.
+    Whole paragraphs of at least `min_words` words are alike when the Jaccard similarity of their five-word
+    shingles is at least `similarity`. In what is left without their repeats, every run of at least `long_run`
+    words that occurs again is a passage, at its full length. Case and white space do not count. The first
+    occurrence is the one with the smallest doc_id and place; a repeat within one document counts too. NULL and
+    empty texts have no passages. Rows that are equal in id and text count as one.
     """
     id_type = docs.schema["doc_id"].dataType.simpleString()
 
@@ -90,43 +100,43 @@ def repeated_passages(docs: DataFrame, similarity: float = 0.8, min_words: int =
         hashes = WordHashes()
         rows: list[tuple] = []
         found: list[np.ndarray] = []
-
-        inner: list[pd.DataFrame] = []
+        windows: list[tuple] = []
 
         def keyed() -> Iterator[pd.DataFrame]:
             if rows:
-                out = pd.DataFrame(rows, columns=["doc_id", "text_tag", "paragraph", "last", "n_words", "node", "size"])
-                yield out.assign(start=None, keys=list(band_keys(found)))[columns]
-            if inner:
-                yield pd.concat(inner, ignore_index=True).assign(n_words=min_words, size=0, keys=None)[columns]
+                yield pd.DataFrame(rows, columns=columns[:-1]).assign(keys=list(band_keys(found)))
+            if windows:
+                ids, tags, starts, nodes = zip(*windows)
+                counts = [len(x) for x in starts]
+                inner = pd.DataFrame({"doc_id": pd.Series(ids).repeat(counts).array, "text_tag": np.repeat(tags, counts), "paragraph": -1, "last": -1})
+                yield inner.assign(begin=np.concatenate(starts), n_words=0, node=np.concatenate(nodes), size=0, keys=None)
             rows.clear()
             found.clear()
-            inner.clear()
+            windows.clear()
 
         waiting = 0
         for batch in batches:
             for doc_id, tag, text in zip(batch["doc_id"], batch["text_tag"], batch["text"]):
                 lines = [hashes.of(line) for line in (text or "").split("\n")]
+                begins = np.cumsum([0, *map(len, lines)])
                 for first, last, words in paragraphs(lines, min_words):
                     found.append(np.unique(shingles(words)))
-                    rows.append((doc_id, tag, first, last, len(words), paragraph_node(words), len(found[-1])))
-                starts, nodes = chosen_windows(np.concatenate(lines), min_words)
+                    rows.append((doc_id, tag, first, last, begins[first], len(words), paragraph_node(words), len(found[-1])))
+                starts, nodes = chosen_windows(np.concatenate(lines), long_run)
                 if len(starts):
-                    ends = np.cumsum([len(x) for x in lines])
-                    at, to = (np.searchsorted(ends, x, side="right") for x in (starts, starts + min_words - 1))
-                    inner.append(pd.DataFrame({"doc_id": doc_id, "text_tag": tag, "paragraph": at, "last": to, "start": starts, "node": nodes}))
-                waiting += sum(map(len, lines))
+                    windows.append((doc_id, tag, starts, nodes))
+                waiting += begins[-1]
                 if waiting > GATHERED:
                     yield from keyed()
                     waiting = 0
         yield from keyed()
 
-    columns = ["doc_id", "text_tag", "paragraph", "last", "start", "n_words", "node", "size", "keys"]
+    columns = ["doc_id", "text_tag", "paragraph", "last", "begin", "n_words", "node", "size", "keys"]
     texts = docs.select("doc_id", text_tag("text").alias("text_tag"), "text")
     passages = saved(texts.mapInPandas(
-        split, f"doc_id {id_type}, text_tag int, paragraph int, last int, start int, n_words int, node long, size int, keys array<long>",
+        split, f"doc_id {id_type}, text_tag int, paragraph int, last int, begin int, n_words int, node long, size int, keys array<long>",
     ), "paragraphs")
-    found = passages.filter("start IS NULL")
+    found = passages.filter("paragraph >= 0")
     nodes = found.groupBy("node").agg(
         F.min(F.struct("doc_id", "text_tag", "paragraph", "last")).alias("at"), F.first("size").alias("size"), F.first("keys").alias("keys"), F.count(F.lit(1)).alias("n"),
     )
@@ -138,29 +148,71 @@ def repeated_passages(docs: DataFrame, similarity: float = 0.8, min_words: int =
         return both >= similarity * (len(p) + len(q) - both)
 
     groups = linked_groups(nodes, similarity, lambda found: lines_of(found, nodes, texts), lambda line: np.unique(shingles(hashes.of(line))), alike)
-    repeated = nodes.join(groups, "node", "left").filter("component IS NOT NULL OR n > 1").select("node", "at", F.coalesce("component", "node").alias("passage"))
-    repeated = repeated.join(repeated.groupBy("passage").agg(F.min("at").alias("first")), "passage").select("node", "first")
-    whole = saved(found.join(saved(repeated, "repeats"), "node").select(
-        "doc_id", "paragraph", "last", "start", "text_tag", "n_words", F.struct("doc_id", "text_tag", "paragraph", "last").eqNullSafe(F.col("first")).alias("kept"),
+    repeated = nodes.join(groups, "node", "left").filter("component IS NOT NULL OR n > 1").select("node", "at", "n", F.coalesce("component", "node").alias("passage"))
+    repeated = repeated.join(repeated.groupBy("passage").agg(F.min("at").alias("first")), "passage").select("node", "first", "n")
+    whole = saved(with_repeats(found.drop("size", "keys"), saved(repeated, "repeats")).select(
+        "doc_id", "paragraph", "last", "begin", "text_tag", "n_words", F.struct("doc_id", "text_tag", "paragraph", "last").eqNullSafe(F.col("first")).alias("kept"),
         F.col("first.doc_id").alias("kept_doc_id"), F.col("first.paragraph").alias("kept_paragraph"),
     ), "whole")
-    return whole.unionByName(repeated_windows(passages.filter("start IS NOT NULL"), whole))
+    inner = repeated_runs(texts, passages.filter("paragraph < 0").select("node", "doc_id", "text_tag", "begin"), whole.filter("NOT kept"), long_run)
+    return whole.withColumn("begin", F.lit(None).cast("int")).withColumnRenamed("begin", "start").unionByName(inner)
 
 
-def repeated_windows(windows: DataFrame, whole: DataFrame) -> DataFrame:
-    """The `windows` that repeat in what is left once the paragraphs in `whole` that are not kept are gone."""
-    often = windows.groupBy("node").count().filter("count > 1").select("node")
-    gone = whole.filter("NOT kept").groupBy(F.col("doc_id").alias("in_doc"), F.col("text_tag").alias("in_tag")).agg(
-        F.array_distinct(F.flatten(F.collect_list(F.sequence("paragraph", "last")))).alias("gone"),
-    )
-    left = windows.join(often, "node").join(gone, F.col("doc_id").eqNullSafe(F.col("in_doc")) & (F.col("text_tag") == F.col("in_tag")), "left")
-    left = saved(left.filter(F.col("gone").isNull() | ~F.arrays_overlap("gone", F.sequence("paragraph", "last"))).drop("in_doc", "in_tag", "gone"), "windows")
-    own = F.struct("doc_id", "text_tag", "start", "paragraph")
-    firsts = left.groupBy("node").agg(F.min(own).alias("first"), F.count(F.lit(1)).alias("n")).filter("n > 1")
-    return left.join(firsts, "node").select(
-        "doc_id", "paragraph", "last", "start", "text_tag", "n_words", own.eqNullSafe(F.col("first")).alias("kept"),
-        F.col("first.doc_id").alias("kept_doc_id"), F.col("first.paragraph").alias("kept_paragraph"),
+def with_repeats(rows: DataFrame, repeats: DataFrame) -> DataFrame:
+    """`rows` joined to `repeats` (node, n: rows of that node, and more), which holds each node once.
+
+    The few nodes that hold a large share of all rows are broadcast, so none of them lands in one task."""
+    most = rows.count() / HOT_SHARE
+    hot = F.broadcast(repeats.filter(F.col("n") > most))
+    others = rows.join(hot.select("node"), "node", "left_anti").join(repeats.filter(F.col("n") <= most), "node")
+    return rows.join(hot, "node").unionByName(others)
+
+
+def repeated_runs(texts: DataFrame, windows: DataFrame, gone: DataFrame, long_run: int) -> DataFrame:
+    """Runs of at least `long_run` words that repeat in `texts` once the paragraphs `gone` are cut.
+
+    Only texts with chosen `windows` that occur again are read once more, and only the runs around these are compared."""
+    def repeats(rows: DataFrame, first: list[Column]) -> DataFrame:
+        return saved(rows.groupBy("node").agg(F.count(F.lit(1)).alias("n"), *first).filter("n > 1"), "repeats")
+
+    gone = gone.groupBy(F.col("doc_id").alias("in_doc"), F.col("text_tag").alias("in_tag")).agg(F.collect_set(F.struct("begin", "n_words")).alias("gone"))
+    left = with_repeats(windows, repeats(windows, [])).drop("n").join(gone, F.col("doc_id").eqNullSafe(F.col("in_doc")) & (F.col("text_tag") == F.col("in_tag")), "left")
+    cut = F.exists("gone", lambda x: (x["begin"] < F.col("begin") + window_size(long_run)) & (F.col("begin") < x["begin"] + x["n_words"]))
+    left = saved(left.filter(~F.coalesce(cut, F.lit(False))).drop("in_doc", "in_tag"), "windows")
+    spots = with_repeats(left, repeats(left, [])).groupBy(F.col("doc_id").alias("in_doc"), F.col("text_tag").alias("in_tag")).agg(
+        F.collect_set("begin").alias("spots"), F.first("gone").alias("gone"),
     )
+    hashes = WordHashes()
+
+    def follow(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
+        for batch in batches:
+            for doc_id, tag, text, spots, gone in zip(*(batch[c] for c in ("doc_id", "text_tag", "text", "spots", "gone"))):
+                lines = [hashes.of(line) for line in text.split("\n")]
+                ends = np.cumsum([len(x) for x in lines])
+                runs = shingles(np.concatenate(lines), long_run)
+                near = np.zeros(len(runs), bool)
+                for at in spots:
+                    near[max(0, at + window_size(long_run) - long_run) : at + 1] = True
+                for x in gone if gone is not None else ():
+                    near[max(0, x["begin"] - long_run + 1) : x["begin"] + x["n_words"]] = False
+                at = np.flatnonzero(near)
+                lines_at = {"line": np.searchsorted(ends, at, side="right"), "last": np.searchsorted(ends, at + long_run - 1, side="right")}
+                yield pd.DataFrame({"doc_id": pd.Series([doc_id]).repeat(len(at)).array, "text_tag": tag, "start": at, **lines_at, "node": runs[at].view(np.int64)})
+
+    id_type = texts.schema["doc_id"].dataType.simpleString()
+    holders = texts.join(spots, F.col("doc_id").eqNullSafe(F.col("in_doc")) & (F.col("text_tag") == F.col("in_tag"))).drop("in_doc", "in_tag")
+    runs = saved(holders.mapInPandas(follow, f"doc_id {id_type}, text_tag int, start int, line int, last int, node long"), "runs")
+    own = F.struct("doc_id", "text_tag", "start", "line")
+    found = with_repeats(runs, repeats(runs, [F.min(own).alias("first")])).withColumn("kept", own.eqNullSafe(F.col("first")))
+    # Runs that follow one another, here and where they come first, are one passage.
+    source = [F.col("first.doc_id").alias("kept_doc_id"), F.col("first.text_tag").alias("kept_tag"), (F.col("first.start") - F.col("start")).alias("apart")]
+    found = found.select("doc_id", "text_tag", "start", "line", "last", "kept", F.col("first.line").alias("kept_line"), *source)
+    passage = ["doc_id", "text_tag", "kept", "kept_doc_id", "kept_tag", "apart"]
+    number = F.dense_rank().over(Window.partitionBy(*passage).orderBy("start"))
+    return found.withColumn("row", F.col("start") - number).groupBy(*passage, "row").agg(
+        F.min("line").alias("paragraph"), F.max("last").alias("last"), F.min("start").alias("start"),
+        (F.max("start") - F.min("start") + long_run).alias("n_words"), F.min("kept_line").alias("kept_paragraph"),
+    ).drop("row", "kept_tag", "apart")
 
 
 def lines_of(nodes: DataFrame, known: DataFrame, texts: DataFrame) -> DataFrame:
@@ -177,10 +229,9 @@ def lines_of(nodes: DataFrame, known: DataFrame, texts: DataFrame) -> DataFrame:
 
 
 def cut_text(text: str, spans: list[dict]) -> str:
-    """`text` without the lines and words of `spans` that are not kept; words of a kept window stay. Whole lines have start -1."""
-    lines = {k for x in spans if x["start"] < 0 and not x["kept"] for k in range(x["paragraph"], x["last"] + 1)}
-    cut, stay = ({k for x in spans if x["start"] >= 0 and x["kept"] == kept for k in range(x["start"], x["start"] + x["n_words"])} for kept in (False, True))
-    cut -= stay
+    """`text` without the lines and words of `spans`. Whole lines have start -1."""
+    lines = {k for x in spans if x["start"] < 0 for k in range(x["paragraph"], x["last"] + 1)}
+    cut = {k for x in spans if x["start"] >= 0 for k in range(x["start"], x["start"] + x["n_words"])}
     out, at = [], 0
     for k, line in enumerate(text.split("\n")):
         words = [m.span() for m in WORD.finditer(line)]
@@ -201,8 +252,8 @@ def without_repeats(docs: DataFrame, similarity: float = 0.8, min_words: int = M
     def trimmed(texts: pd.Series, cuts: pd.Series) -> pd.Series:
         return pd.Series([text if spans is None else cut_text(text, spans) for text, spans in zip(texts, cuts)], dtype=object)
 
-    span = F.struct("paragraph", "last", F.coalesce("start", F.lit(-1)).alias("start"), "n_words", "kept")
-    cuts = repeated_passages(docs, similarity, min_words).groupBy(F.col("doc_id").alias("__id"), F.col("text_tag").alias("__tag")).agg(F.collect_list(span).alias("__cuts"))
-    cuts = cuts.filter(F.exists("__cuts", lambda x: ~x["kept"]))
+    span = F.struct("paragraph", "last", F.coalesce("start", F.lit(-1)).alias("start"), "n_words")
+    cuts = repeated_passages(docs, similarity, min_words).filter("NOT kept")
+    cuts = cuts.groupBy(F.col("doc_id").alias("__id"), F.col("text_tag").alias("__tag")).agg(F.collect_list(span).alias("__cuts"))
     joined = docs.join(cuts, docs["doc_id"].eqNullSafe(F.col("__id")) & (text_tag(docs["text"]) == F.col("__tag")), "left")
     return joined.select(*[trimmed(docs["text"], F.col("__cuts")).alias(c) if c == "text" else docs[c] for c in docs.columns])

@@ -35,8 +35,8 @@ def test_repeats_in_short_lines_and_inside_longer_lines(spark):
     rows = [(1, f"{passage(pick)}\n\n{lines}"), (2, f"{lines}\n\n{passage(pick)}"), (3, f"{passage(pick, 9)} {inner} {passage(pick, 9)}"), (4, f"{passage(pick, 200)} {inner} {passage(pick, 68)}")]
     cleaned = {r.doc_id: r.text for r in without_repeats(spark.createDataFrame(rows, "doc_id long, text string")).collect()}
     assert cleaned[1] == rows[0][1] and cleaned[2] == "\n" + rows[1][1].split("\n")[-1] and cleaned[3] == rows[2][1]
-    left = cleaned[4].split()
-    assert len(left) <= 320 - 30 and left[:200] == rows[3][1].split()[:200] and left[-68:] == rows[3][1].split()[-68:]
+    own = rows[3][1].split()
+    assert cleaned[4].split() == own[:200] + own[-68:]
 
 
 def test_no_documents(spark):
@@ -52,4 +52,37 @@ def test_one_document_with_a_repeated_paragraph_and_a_repeat_inside_a_line(spark
     own = rows[1][1].split("\n")[1].split()
     left = cleaned[2].split()
     assert cleaned[1] == rows[0][1] and whole not in cleaned[2]
-    assert left[:200] == own[:200] and left[-80:] == own[-80:] and len(left) <= len(own) - 30
+    assert left == own[:200] + own[-80:]
+
+
+def test_every_long_run_stays_only_where_it_comes_first(spark):
+    pick = random.Random(4)
+    parts = [passage(pick, n) for n in (49, 50, 51, 75, 120)]
+    texts = []
+    for k in range(40):
+        chosen = [pick.choice(parts) for _ in range(3)]
+        texts.append((k, f" {passage(pick, 150)} ".join(["", *chosen, ""]).replace("abc", "abc\n")))
+    texts += [(40, " ".join(["again and again"] * 60)), (None, texts[3][1]), (41, texts[5][1].upper())]
+    docs = spark.createDataFrame(texts, "doc_id long, text string")
+    whole = {(r.doc_id, r.start is None) for r in repeated_passages(docs, min_words=10**6).filter("NOT kept").collect()}
+    assert whole and not any(w for _, w in whole)
+
+    seen, expected = set(), {}
+    for doc_id, text in sorted(texts, key=lambda x: (x[0] is not None, x[0])):
+        words, cut = text.lower().split(), set()
+        for at in range(len(words) - 49):
+            run = tuple(words[at : at + 50])
+            if run in seen:
+                cut.update(range(at, at + 50))
+            seen.add(run)
+        expected[doc_id] = [w for k, w in enumerate(words) if k not in cut]
+    got = {r.doc_id: r.text.lower().split() for r in without_repeats(docs, min_words=10**6).collect()}
+    assert got == expected
+
+
+def test_a_repeated_run_is_one_row(spark):
+    pick = random.Random(5)
+    shared = passage(pick, 90)
+    rows = [(k, f"{passage(pick, 200)} {shared} {passage(pick, 200)}") for k in range(4)]
+    found = repeated_passages(spark.createDataFrame(rows, "doc_id long, text string")).collect()
+    assert sorted((r.doc_id, r.start, r.n_words, r.kept, r.kept_doc_id) for r in found) == [(k, 200, 90, k == 0, 0) for k in range(4)]
