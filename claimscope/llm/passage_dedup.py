@@ -204,15 +204,13 @@ def repeated_runs(texts: DataFrame, windows: DataFrame, gone: DataFrame, long_ru
     runs = saved(holders.mapInPandas(follow, f"doc_id {id_type}, text_tag int, start int, line int, last int, node long"), "runs")
     own = F.struct("doc_id", "text_tag", "start", "line")
     found = with_repeats(runs, repeats(runs, [F.min(own).alias("first")])).withColumn("kept", own.eqNullSafe(F.col("first")))
-    # Runs that follow one another, here and where they come first, are one passage.
-    source = [F.col("first.doc_id").alias("kept_doc_id"), F.col("first.text_tag").alias("kept_tag"), (F.col("first.start") - F.col("start")).alias("apart")]
-    found = found.select("doc_id", "text_tag", "start", "line", "last", "kept", F.col("first.line").alias("kept_line"), *source)
-    passage = ["doc_id", "text_tag", "kept", "kept_doc_id", "kept_tag", "apart"]
+    # Runs that start at one word after another are one passage, named by where its beginning comes first.
+    passage = ["doc_id", "text_tag", "kept"]
     number = F.dense_rank().over(Window.partitionBy(*passage).orderBy("start"))
     return found.withColumn("row", F.col("start") - number).groupBy(*passage, "row").agg(
         F.min("line").alias("paragraph"), F.max("last").alias("last"), F.min("start").alias("start"),
-        (F.max("start") - F.min("start") + long_run).alias("n_words"), F.min("kept_line").alias("kept_paragraph"),
-    ).drop("row", "kept_tag", "apart")
+        (F.max("start") - F.min("start") + long_run).alias("n_words"), F.min(F.struct("start", "first"))["first"].alias("first"),
+    ).select("doc_id", "paragraph", "last", "start", "text_tag", "n_words", "kept", F.col("first.doc_id").alias("kept_doc_id"), F.col("first.line").alias("kept_paragraph"))
 
 
 def lines_of(nodes: DataFrame, known: DataFrame, texts: DataFrame) -> DataFrame:

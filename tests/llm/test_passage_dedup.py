@@ -84,5 +84,7 @@ def test_a_repeated_run_is_one_row(spark):
     pick = random.Random(5)
     shared = passage(pick, 90)
     rows = [(k, f"{passage(pick, 200)} {shared} {passage(pick, 200)}") for k in range(4)]
-    found = repeated_passages(spark.createDataFrame(rows, "doc_id long, text string")).collect()
-    assert sorted((r.doc_id, r.start, r.n_words, r.kept, r.kept_doc_id) for r in found) == [(k, 200, 90, k == 0, 0) for k in range(4)]
+    rows.append((4, "\n".join(["the same few words"] * 100)))
+    found = repeated_passages(spark.createDataFrame(rows, "doc_id long, text string"), min_words=500).collect()
+    got = sorted((r.doc_id, r.start, r.n_words, r.kept, r.kept_doc_id) for r in found)
+    assert got == [*((k, 200, 90, k == 0, 0) for k in range(4)), (4, 0, 53, True, 4), (4, 4, 396, False, 4)]
