@@ -59,6 +59,12 @@ def features_provider(
     )
 
 
+def with_claim_average(providers: DataFrame) -> DataFrame:
+    """Provider features plus avg_reimb_per_claim, the 30-day amount per 30-day claim; NULL without such claims."""
+    ratio = F.try_divide(F.col("reimb_30d").cast("double"), F.col("claims_30d").cast("double"))
+    return providers.withColumn("avg_reimb_per_claim", F.when(F.col("claims_30d") != 0, ratio))
+
+
 def holdout_features(roster: DataFrame, providers: DataFrame) -> DataFrame:
     """Feature rows for each distinct trimmed roster provider, label NULL; unknown ones all NULL."""
     ids = roster.select(F.trim("provider").alias("provider")).select(
@@ -68,6 +74,7 @@ def holdout_features(roster: DataFrame, providers: DataFrame) -> DataFrame:
     x = ids.join(feats, "provider", "left").withColumn("label_provider_fraud_1_0", F.lit(None).cast(IntegerType()))
     return x.select(*PROVIDER_FEATURE_COLUMNS)
 
+
 # Reference SQL (DuckDB, over the raw feed views) for the two feature tables.
 FEATURES_CLAIM_SQL = claims_sql.RULES + "\nSELECT * FROM features_claim"
 FEATURES_PROVIDER_SQL = claims_sql.PROVIDERS + "\nSELECT * FROM features_provider"

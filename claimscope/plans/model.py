@@ -214,11 +214,7 @@ class ClaimsModel:
 
     @cached_property
     def providers_with_ratio(self) -> DataFrame:
-        """features_provider plus reimbursement per 30-day claim."""
-        ratio = F.try_divide(F.col("reimb_30d").cast("double"), F.col("claims_30d").cast("double"))
-        return self.features_provider.withColumn(
-            "avg_reimb_per_claim", F.when(F.col("claims_30d") != 0, ratio)
-        )
+        return ft.with_claim_average(self.features_provider)
 
 
 def with_claim_month(fact: DataFrame) -> DataFrame:
