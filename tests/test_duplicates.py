@@ -45,3 +45,13 @@ def test_near_and_exact_duplicates_match_brute_force(spark):
         want_exact = int(any(same_key(a, b) for b in rows))
         assert got[a[0]] == (want_exact, want_near), a[0]
     assert got["C1"] == (1, 2) and got["C4"] == (0, 1)
+
+
+def test_only_claims_with_a_duplicate_give_signals(spark):
+    """Most claims have no duplicate, so signals stay few and claims are not shuffled to find them."""
+    rows = [("B1", "P1", D + dt.timedelta(days=5 * i), Decimal(100)) for i in range(50)]
+    rows += [("B2", "P1", D, Decimal(100)), ("B2", "P1", D + dt.timedelta(days=1), Decimal("99.50")), ("B2", "P1", D, Decimal(500))]
+    rows += [(None, "P1", D, Decimal(7))] * 2
+    fact = spark.createDataFrame(rows, "beneid string, provider string, claim_start date, reimb_amt decimal(12,2)")
+    got = {(r["beneid"], r["reimb_amt"]): (r["dup_exact_flag"], r["dup_near_count"]) for r in duplicate_signals(fact).collect()}
+    assert got == {("B2", Decimal("100.00")): (0, 1), ("B2", Decimal("99.50")): (0, 1), (None, Decimal("7.00")): (1, 0)}
