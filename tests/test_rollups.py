@@ -5,6 +5,7 @@ from decimal import Decimal
 
 import pytest
 
+from claimscope.operators.rollups import rolling_distinct_events
 from claimscope.plans.model import ClaimsModel
 
 
@@ -44,3 +45,11 @@ def test_rollups_match_brute_force(model):
                 assert row[f"unique_benes_{n}d"] == want_benes
             checked += 1
     assert checked == len(got)
+
+
+def test_an_item_seen_again_and_again_gives_two_events(spark):
+    day = dt.date(2015, 1, 1)
+    days = [*range(0, 60, 3), 89]  # the last one exactly 32 days after the one before
+    items = spark.createDataFrame([("P1", day + dt.timedelta(days=d), "dx", "4019") for d in days], "provider string, day date, kind string, item string")
+    got = sorted((r["day"], r["dx_distinct_30d"]) for r in rolling_distinct_events(items).collect())
+    assert got == [(day + dt.timedelta(days=d), delta) for d, delta in ((0, 1), (57 + 30, -1), (89, 1), (89 + 30, -1))]
