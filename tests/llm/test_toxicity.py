@@ -1,5 +1,6 @@
 import random
 import sys
+import tracemalloc
 
 import numpy as np
 
@@ -81,3 +82,17 @@ def test_no_documents_and_no_labels(spark):
     labels = spark.createDataFrame([], "doc_id long, toxic int")
     assert [r.score < 0.5 for r in score(docs, fit(docs, labels)).collect()] == [True]
     assert score(docs.limit(0), fit(docs.limit(0), labels)).count() == 0
+
+
+def test_fitting_on_very_many_words_takes_little_memory_here(spark):
+    # Made-up words; nearly every word cell gets a count in each half.
+    rows = [(i, " ".join(f"w{i % 2}x{k}" for k in range(300_000)), i % 2) for i in range(16)]
+    docs = spark.createDataFrame([r[:2] for r in rows], "doc_id long, text string")
+    labels = spark.createDataFrame([(i, toxic) for i, _, toxic in rows], "doc_id long, toxic int")
+    del rows
+    tracemalloc.start()
+    try:
+        fit(docs, labels)
+        assert tracemalloc.get_traced_memory()[1] < 60e6
+    finally:
+        tracemalloc.stop()
