@@ -5,7 +5,10 @@ from decimal import Decimal
 
 import pytest
 
-from claimscope.operators.rollups import rolling_distinct_events
+from pyspark.sql import functions as F
+
+from claimscope.operators.curate import DX, PX
+from claimscope.operators.rollups import fact_rollups, provider_daily, provider_items, provider_rollups, rolling_distinct_events
 from claimscope.plans.model import ClaimsModel
 
 
@@ -53,3 +56,27 @@ def test_an_item_seen_again_and_again_gives_two_events(spark):
     items = spark.createDataFrame([("P1", day + dt.timedelta(days=d), "dx", "4019") for d in days], "provider string, day date, kind string, item string")
     got = sorted((r["day"], r["dx_distinct_30d"]) for r in rolling_distinct_events(items).collect())
     assert got == [(day + dt.timedelta(days=d), delta) for d, delta in ((0, 1), (57 + 30, -1), (89, 1), (89 + 30, -1))]
+
+
+def _claims(spark, provider):
+    """Four claims for each of 1,000 providers and, where `provider` says so, others; days, patients and codes vary."""
+    n = F.col("id")
+    return spark.range(6000).select(
+        provider.alias("provider"), F.date_add(F.lit(dt.date(2015, 1, 1)), (n * 7 % 500).cast("int")).alias("claim_start"),
+        F.concat(F.lit("B"), n % 11).alias("beneid"), (n % 90).cast("decimal(12,2)").alias("reimb_amt"), (n % 4).cast("decimal(12,2)").alias("deductible_paid"),
+        *[F.when(n % (i + 2) == 0, (n % 13).cast("string")).alias(c) for i, c in enumerate([*DX, *PX])],
+    )
+
+
+def test_rollups_are_the_same_for_providers_with_few_and_many_claims(spark):
+    fact = _claims(spark, F.when(F.col("id") % 3 == 0, "BUSY").when(F.col("id") % 1000 != 1, F.concat(F.lit("P"), F.col("id") % 1000)))
+    want = provider_rollups(provider_daily(fact), provider_items(fact)).collect()
+    got = fact_rollups(fact).collect()
+    assert {r["provider"] for r in got} >= {"BUSY", "P2"}
+    assert sorted(got, key=lambda r: r[:2]) == sorted(want, key=lambda r: r[:2])
+
+
+def test_claims_of_usual_providers_are_only_dealt_by_provider(spark):
+    plan = fact_rollups(_claims(spark, F.concat(F.lit("P"), F.col("id") % 1000)))._jdf.queryExecution().executedPlan().toString()
+    shuffles = [line for line in plan.splitlines() if "Exchange hashpartitioning" in line]
+    assert shuffles and all("REPARTITION_BY_COL" in line for line in shuffles)
