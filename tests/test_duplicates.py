@@ -1,6 +1,7 @@
 import datetime as dt
 from decimal import Decimal
 
+from claimscope.operators import duplicates
 from claimscope.operators.duplicates import attach_duplicate_signals, duplicate_signals
 
 D = dt.date(2015, 6, 1)
@@ -55,3 +56,22 @@ def test_only_claims_with_a_duplicate_give_signals(spark):
     fact = spark.createDataFrame(rows, "beneid string, provider string, claim_start date, reimb_amt decimal(12,2)")
     got = {(r["beneid"], r["reimb_amt"]): (r["dup_exact_flag"], r["dup_near_count"]) for r in duplicate_signals(fact).collect()}
     assert got == {("B2", Decimal("100.00")): (0, 1), ("B2", Decimal("99.50")): (0, 1), (None, Decimal("7.00")): (1, 0)}
+
+
+def test_only_claims_that_may_have_one_of_many_signals_are_shuffled(spark, monkeypatch):
+    rows = [(f"C{i}", f"B{i // 2}" if i else None, "P1", D, Decimal(10 * (i // 4))) for i in range(40)]
+    fact = spark.createDataFrame(rows, "claimid string, beneid string, provider string, claim_start date, reimb_amt decimal(12,2)")
+    signals = duplicate_signals(fact)
+    want = sorted(attach_duplicate_signals(fact, signals).collect())
+    monkeypatch.setattr(duplicates, "SIGNAL_ROWS", 3)
+    got = attach_duplicate_signals(fact, signals)
+    assert sorted(got.collect()) == want
+    assert "LeftAnti" in got._jdf.queryExecution().optimizedPlan().toString()
+    monkeypatch.setattr(duplicates, "SIGNAL_HASHES", 3)
+    assert sorted(attach_duplicate_signals(fact, signals).collect()) == want
+
+
+def test_claims_are_shuffled_once_to_find_neighbours(spark):
+    fact = spark.createDataFrame([("B1", "P1", D, Decimal(1))], "beneid string, provider string, claim_start date, reimb_amt decimal(12,2)")
+    groups = duplicates.alike_groups(duplicates.claim_groups(fact))
+    assert groups._jdf.queryExecution().executedPlan().toString().split("== Initial")[0].count("Exchange ") == 1
