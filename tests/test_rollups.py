@@ -8,7 +8,9 @@ import pytest
 from pyspark.sql import functions as F
 
 from claimscope.operators.curate import DX, PX
-from claimscope.operators.rollups import fact_rollups, provider_daily, provider_items, provider_rollups, rolling_distinct_events
+from claimscope.operators.rollups import (
+    fact_rollups, in_last_windows, provider_daily, provider_items, provider_rollups, provider_rollups_latest, rolling_distinct_events,
+)
 from claimscope.plans.model import ClaimsModel
 
 
@@ -80,3 +82,19 @@ def test_claims_of_usual_providers_are_only_dealt_by_provider(spark):
     plan = fact_rollups(_claims(spark, F.concat(F.lit("P"), F.col("id") % 1000)))._jdf.queryExecution().executedPlan().toString()
     shuffles = [line for line in plan.splitlines() if "Exchange hashpartitioning" in line]
     assert shuffles and all("REPARTITION_BY_COL" in line for line in shuffles)
+
+
+def test_last_rollups_follow_only_what_their_windows_hold(spark):
+    busy = F.when(F.col("id") % 3 == 0, "BUSY").when(F.col("id") % 1000 != 1, F.concat(F.lit("P"), F.col("id") % 50))
+    fact = _claims(spark, busy).withColumn("claim_start", F.when(F.col("reimb_amt") != 17, F.col("claim_start")))
+    needed = in_last_windows(fact)
+    want = provider_rollups_latest(fact_rollups(fact)).collect()
+    got = provider_rollups_latest(fact_rollups(needed)).collect()
+    assert len(want) > 30 and sorted(got) == sorted(want)
+    kept = provider_items(needed).where("provider IS NOT NULL").join(needed.groupBy("provider").agg(F.max("claim_start").alias("last")), "provider")
+    ages = {r["kind"]: r["age"] for r in kept.groupBy("kind").agg(F.max(F.datediff("last", "day")).alias("age")).collect()}
+    assert ages["bene"] < 365 and ages["dx"] < 30 and ages["px"] < 30
+
+
+def test_stored_last_rollups_equal_those_of_all_days(model):
+    assert sorted(model.rollups_latest.collect()) == sorted(provider_rollups_latest(fact_rollups(model.fact)).collect())
